@@ -118,3 +118,25 @@ def chat_activity(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                         for c in ("requests", "sends_ok", "runs", "stored_messages")],
                       "last_request_ts")
+
+
+def chat_history(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN) -> DataFrame:
+    """Answer every authenticated history request: the owned chat's messages in order, or history_no_chat.
+
+    A request on an owned chat without messages, or on a chat it does not own,
+    gives one row with null pos, role and content.
+    """
+    from chatframes.operators.prompts import collect_history
+
+    t = Tables(spark, root)
+    reqs = (judged_requests(t, token)
+            .filter((F.col("method") == "GET") & (F.col("route") == access.R_CHAT) & (F.col("auth") == "ok"))
+            .select("request_id", "chat_id", "outcome"))
+    hist = collect_history(t.messages).select("chat_id", "pos", "role", "content")
+    owned = reqs.filter(F.col("outcome") == "ok")
+    rows = owned.join(hist, "chat_id", "inner").select("request_id", "pos", "role", "content", "outcome")
+    empty = (owned.join(hist.select("chat_id").distinct(), "chat_id", "left_anti")
+             .unionByName(reqs.filter(F.col("outcome") != "ok"))
+             .select("request_id", F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("role"),
+                     F.lit(None).cast("string").alias("content"), "outcome"))
+    return rows.unionByName(empty)

@@ -31,3 +31,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if d:
         return d
     return spark.conf.get("spark.checkpoint.dir", None)
+
+
+def materialize(df):
+    """Cut the lineage of a result that several later steps reuse.
+
+    Uses a reliable checkpoint in the folder the cluster names for checkpoints
+    (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``), so a lost
+    executor does not force recomputing everything before it. Without such a
+    folder the DataFrame is returned as it is and recomputed where reused.
+    """
+    spark = df.sparkSession
+    d = checkpoint_dir(spark)
+    if not d:
+        return df
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(d)
+    return df.checkpoint(eager=True)
