@@ -59,7 +59,12 @@ def parse_completions(completions: DataFrame) -> DataFrame:
     its first element (a ``tool_calls`` value that is neither a list nor null
     also makes it unreadable). Only the first choice counts.
     """
-    r = dedup_replies(completions.select("run_id", "iteration", "response_json", "error"))
+    return parse_completions_rows(dedup_replies(completions))
+
+
+def parse_completions_rows(replies: DataFrame) -> DataFrame:
+    """:func:`parse_completions` on replies already de-duplicated (a stream, for example)."""
+    r = replies.select("run_id", "iteration", "response_json", "error")
     r = r.withColumn("__v", parse_single_json(F.col("response_json")))
     r = r.withColumns({
         "__choices": F.try_variant_get(F.col("__v"), "$.choices", "array<variant>"),
