@@ -76,8 +76,9 @@ def turn_waves(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN) -
     t = Tables(spark, root)
     ok = access.admit_turns(judged_requests(t, token)).filter(F.col("outcome") == "ok") \
         .select("request_id", "chat_id", "ts")
-    return ordering.rank_within(ok, ["chat_id"], ["ts", "request_id"], ordering.time_bucket(F.col("ts")),
-                                out="wave", base=1)
+    ranked = ordering.rank_within(ok, ["chat_id"], ["ts", "request_id"], ordering.time_bucket(F.col("ts")),
+                                  out="wave", base=1)
+    return ranked.select("request_id", "chat_id", "ts", F.col("wave").cast("int"))
 
 
 def hourly_request_outcomes(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN) -> DataFrame:
