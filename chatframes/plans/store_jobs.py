@@ -57,7 +57,9 @@ def build_prompts(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN
 
 def build_llm_requests(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN) -> DataFrame:
     t = Tables(spark, root)
-    return prompts.build_llm_requests(admitted_turns(t, token), prompt_rows(t, token), toolsets(t))
+    # The admitted turns feed both the prompt rows and the request headers: judge the log once.
+    admitted = materialize(admitted_turns(t, token))
+    return prompts.build_llm_requests(admitted, prompts.build_prompts(admitted, history(t)), toolsets(t))
 
 
 def add_llm_configs(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN) -> DataFrame:
