@@ -110,7 +110,7 @@ def replay_turn_transcripts(spark: SparkSession, root: str) -> DataFrame:
 
 def save_replayed_turns(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return turns.save_replayed_turns(t.messages, history(t), replay_rows(t))
+    return turns.save_replayed_turns(t.messages, prompts.collect_history(t.messages, keep_id=True), replay_rows(t))
 
 
 def system_prompt_pileup(spark: SparkSession, root: str) -> DataFrame:
