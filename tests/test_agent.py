@@ -64,3 +64,44 @@ def test_loop_and_failure(spark):
     got = {r.chat_id: (r.outcome, r.iterations, r.executed_calls, r.answer)
            for r in agent.run_turns(turns, empty_tools, servers, transport).collect()}
     assert got == {"c1": ("loop", 2, 2, "ERROR: tool loop detected"), "c2": ("failed", 1, 0, None)}
+
+
+def test_send_messages_runs_turns_in_order(spark, tmp_path):
+    from datetime import datetime
+
+    from chatframes.plans import remote_jobs
+    from chatframes.plans.access_jobs import AUTH_TOKEN
+    from chatframes.sources.tables import SCHEMAS, table_path
+
+    # A tiny made-up store and request log for the test: chat c1 gets two turns, chat c2 one,
+    # and one request carries a wrong service key.
+    t0, t1, t2 = datetime(2026, 1, 1, 9), datetime(2026, 1, 1, 10), datetime(2026, 1, 1, 11)
+    send = "/chats/{chat_id}/messages"
+    rows = {
+        "llm_configs": [(1, "u1", "cfg", "https://model.invalid/v1", "key-made-up-for-test", "m", None)],
+        "chats": [("c1", "u1", t0), ("c2", "u1", t0)],
+        "messages": [(1, "c1", "user", "earlier", None, t0), (2, "c1", "assistant", "ok", None, t0)],
+        "api_requests": [(1, t1, "POST", send, "c1", None, AUTH_TOKEN, "u1", '{"message": "first"}'),
+                         (2, t2, "POST", send, "c1", None, AUTH_TOKEN, "u1", '{"message": "second"}'),
+                         (3, t1, "POST", send, "c2", None, AUTH_TOKEN, "u1", '{"message": "hello"}'),
+                         (4, t1, "POST", send, "c2", None, "wrong-key", "u1", '{"message": "no"}')],
+    }
+    root = str(tmp_path)
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame(rows.get(name, []), schema).write.parquet(table_path(root, name))
+
+    def transport(method, url, headers, body, timeout):
+        # An in-process model made up for the test: it answers with the number of messages it was sent.
+        return 200, json.dumps({"choices": [{"message": {"role": "assistant",
+                                                         "content": f"seen {len(json.loads(body)['messages'])}"}}]})
+
+    answers, messages = remote_jobs.send_messages(spark, root, transport=transport)
+    got = {r.request_id: (r.outcome, r.answer) for r in answers.collect()}
+    assert got == {1: ("answered", "seen 4"), 2: ("answered", "seen 7"), 3: ("answered", "seen 2")}
+    stored = {}
+    for r in sorted(messages.collect(), key=lambda r: r.id):
+        stored.setdefault(r.chat_id, []).append((r.role, r.content))
+    sys = ("system", stored["c2"][0][1])
+    assert stored["c1"] == [sys, sys, ("user", "earlier"), ("assistant", "ok"), ("user", "first"),
+                            ("assistant", "seen 4"), ("user", "second"), ("assistant", "seen 7")]
+    assert stored["c2"] == [sys, ("user", "hello"), ("assistant", "seen 2")]
