@@ -48,7 +48,7 @@ def collect_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prompt_rows(t: Tables, token: str | None = AUTH_TOKEN) -> DataFrame:
-    return prompts.build_prompts(admitted_turns(t, token), history(t))
+    return prompts.build_prompts(admitted_turns(t, token), history(t), sizes=prompts.chat_sizes(t.messages))
 
 
 def build_prompts(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN) -> DataFrame:
@@ -59,7 +59,8 @@ def build_llm_requests(spark: SparkSession, root: str, token: str | None = AUTH_
     t = Tables(spark, root)
     # The admitted turns feed both the prompt rows and the request headers: judge the log once.
     admitted = materialize(admitted_turns(t, token))
-    return prompts.build_llm_requests(admitted, prompts.build_prompts(admitted, history(t)), toolsets(t))
+    rows = prompts.build_prompts(admitted, history(t), sizes=prompts.chat_sizes(t.messages))
+    return prompts.build_llm_requests(admitted, rows, toolsets(t))
 
 
 def add_llm_configs(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN) -> DataFrame:
@@ -105,7 +106,7 @@ def replay_rows(t: Tables) -> DataFrame:
 
 def replay_turn_transcripts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return turns.replay_turn_transcripts(replay_rows(t), history(t))
+    return turns.replay_turn_transcripts(replay_rows(t), history(t), sizes=prompts.chat_sizes(t.messages))
 
 
 def save_replayed_turns(spark: SparkSession, root: str) -> DataFrame:
