@@ -1,4 +1,4 @@
-"""Session settings the jobs are designed for.
+"""Session settings the jobs are designed for, and results that later steps reuse.
 
 The jobs never create a session themselves; callers pass one in. These are the
 settings recommended for them: adaptive execution (runtime join selection,
@@ -8,7 +8,9 @@ session time so that naive timestamps never shift, and ANSI mode as shipped.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -25,26 +27,29 @@ def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
     return builder
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    return spark.conf.get("spark.checkpoint.dir", None)
-
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for results that several steps reuse.
 
-def materialize(df):
-    """Cut the lineage of a result that several later steps reuse.
-
-    Uses a reliable checkpoint in the folder the cluster names for checkpoints
-    (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``), so a lost
-    executor does not force recomputing everything before it. Without such a
-    folder the DataFrame is returned as it is and recomputed where reused.
+    It is the one the session names (``spark.checkpoint.dir`` or
+    ``SparkContext.setCheckpointDir``). A local session without one gets a fresh
+    temporary folder; on a cluster that would not be shared, so it is an error.
+    """
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if not named:
+            if not sc.master.startswith("local[") and sc.master != "local":
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            named = tempfile.mkdtemp(prefix="chatframes-")
+        sc.setCheckpointDir(named)
+    return sc.getCheckpointDir()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a result once, in the shared checkpoint folder, for the steps that reuse it.
+
+    Nothing before it runs again, neither for a second use nor after a lost
+    executor. Jobs that call remote services rely on this.
     """
-    spark = df.sparkSession
-    d = checkpoint_dir(spark)
-    if not d:
-        return df
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(d)
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
