@@ -101,7 +101,7 @@ def blocks(texts: DataFrame, unit: str, length: int, stride: int, gram: int, pro
 
 
 def windows(texts: DataFrame, places: DataFrame, unit: str, length: int) -> DataFrame:
-    """The single windows of the given blocks: `doc`, `start`, and a 128-bit identity in `a` and `b`."""
+    """The single windows of the given blocks: `doc`, `start`, and a 96-bit identity in `a` and `b`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,7 +110,8 @@ def windows(texts: DataFrame, places: DataFrame, unit: str, length: int) -> Data
                 start = np.repeat(low - np.cumsum(more + 1) + more + 1, more + 1) + np.arange((more + 1).sum())
                 a, b = (Rolling(_codes(text.as_py(), unit, lane), lane).spans(start, length) for lane in (0, 1))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(start), doc, dtype=np.int64)), pa.array(start), _signed(a), _signed(b)],
+                    [pa.array(np.full(len(start), doc, dtype=np.int64)), pa.array(start), _signed(a),
+                     _signed(b >> np.uint64(32))],
                     ["doc", "start", "a", "b"])
 
     wanted = places.groupBy("doc").agg(F.collect_list("place").alias("places"))
