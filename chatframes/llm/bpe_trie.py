@@ -15,13 +15,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatframes.llm.subwords import Vocabulary, WordMemo, default_path, walk_trie
+from chatframes.llm.subwords import Vocabulary, WordMemo, default_path, in_parts, walk_trie
+
+
+#: Stands for "no token yet" at the start of a word.
+_NONE = -1
 
 
 class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self._fits: dict[tuple[bytes, bytes], bool] = {}
+        self._pieces = {i: piece for piece, i in vocabulary.ids.items()} | {_NONE: b""}
+        self._fits: dict[int, bool] = {}
         self._known = WordMemo(self._encoded)
 
     def __reduce__(self):
@@ -37,39 +42,43 @@ class Encoder:
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
-    def _may_follow(self, before: bytes, token: bytes) -> bool:
-        pair = before, token
-        if (fits := self._fits.get(pair)) is None:
-            if len(self._fits) > 2_000_000:
-                self._fits.clear()
-            fits = self._fits[pair] = self.merged(before + token) == ([before, token] if before else [token])
-        return fits
-
-    def _last_token(self, word: bytes, path: list[bytes]) -> bytes:
-        end = len(path)
-        for start in range(max(0, end - self.vocabulary.longest), end):
-            token = word[start:end]
-            if token in self.vocabulary.ids and self._may_follow(path[start], token):
-                return token
+    def _may_follow(self, before: int, token: int) -> bool:
+        pair = [self._pieces[i] for i in (before, token) if i != _NONE]
+        return self.merged(b"".join(pair)) == pair
+
+    def _last_token(self, word: bytes, path: list[int]) -> int:
+        end, ids, known = len(path), self.vocabulary.ids, self._fits
+        # only one token can be right; it's usually short, so short ones are tried first
+        for start in range(end - 1, max(-1, end - self.vocabulary.longest - 1), -1):
+            token = ids.get(word[start:end])
+            if token is not None:
+                pair = path[start] << 32 | token
+                fits = known.get(pair)
+                if fits is None:
+                    if len(known) > 1_000_000:
+                        known.clear()
+                    fits = known[pair] = self._may_follow(path[start], token)
+                if fits:
+                    return token
         raise ValueError(f"the vocabulary has no token for {word[end - 1:end]!r}")
 
     def _encoded(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
-        special, ids = self.vocabulary.special, self.vocabulary.ids
+        special, pieces = self.vocabulary.special, self._pieces
         out = {w: (special[w],) for w in words if w in special}
         texts = {w.encode(): w for w in words if w not in special}
-        for word, path in walk_trie(texts, b"", self._last_token):
+        for word, path in walk_trie(texts, _NONE, self._last_token):
             tokens, end = [], len(word)
             while end:
-                tokens.append(ids[path[end]])
-                end -= len(path[end])
+                tokens.append(path[end])
+                end -= len(pieces[path[end]])
             out[texts[word]] = tuple(reversed(tokens))
         return out
 
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
-        for text in texts:
-            words = self.vocabulary.words(text)
-            self._known.learn(words)
-            yield list(chain.from_iterable(map(self._known.__getitem__, words)))
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Token ids of each text; distinct words of all the texts share one trie."""
+        split = [self.vocabulary.words(t) for t in texts]
+        self._known.learn(chain.from_iterable(split))
+        return [list(chain.from_iterable(map(self._known.__getitem__, words))) for words in split]
 
 
 def encode(docs: DataFrame, path: str | None = None, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
@@ -83,7 +92,7 @@ def encode(docs: DataFrame, path: str | None = None, text_col: str = "text", ids
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(Vocabulary(path or default_path())))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = batch.column(text_col).to_pylist()
             ids = pa.array(encoder.value.encode([t or "" for t in texts]), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, ids_col])
@@ -103,7 +112,7 @@ def decode(encoded: DataFrame, path: str | None = None, ids_col: str = "token_id
     table = encoded.sparkSession.sparkContext.broadcast(pieces)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = [b"".join(map(table.value.__getitem__, ids or ())).decode("utf-8", "replace")
                      for ids in (x.as_py() for x in batch.column(ids_col))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],

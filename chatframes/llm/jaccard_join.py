@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatframes.llm.components import component_labels
-from chatframes.llm.rolling import Rolling, mixed, word_codes
+from chatframes.llm.rolling import Rolling, word_bounds, word_codes
 from chatframes.llm.storage import id_key, id_value, stored
 
 #: The most n-grams that are known as frequent. They only set the order, never what is found.
@@ -35,17 +35,26 @@ _FILTER_BITS = 2 ** 26
 _PARTNERS = 256
 
 
-def ngram_set(text: bytes, n: int) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct word n-grams; of all words together if there are fewer than n."""
-    words = word_codes(np.frombuffer(text, dtype=np.uint8), lower=True)
-    if not len(words):
-        return words
-    size = min(n, len(words))
-    return np.unique(Rolling(words).all_of(size, len(words) - size + 1))
+def ngram_sets(texts: list[bytes], n: int) -> Iterator[np.ndarray]:
+    """Each text's distinct word n-grams as sorted 64-bit hashes; all its words as one if there are fewer than n.
+
+    Texts are hashed together, some at a time, and then cut apart.
+    """
+    for i in range(0, len(texts), 64):
+        some = texts[i:i + 64]
+        data = np.frombuffer(b" ".join(some), dtype=np.uint8)
+        words = Rolling(word_codes(data, lower=True))
+        ends = np.searchsorted(word_bounds(data)[0], np.cumsum([len(t) + 1 for t in some]))
+        grams = words.all_of(n, max(0, int(ends[-1]) - n + 1))
+        for start, end in zip([0, *ends[:-1].tolist()], ends.tolist()):
+            if end - start >= n:
+                yield np.unique(grams[start:end - n + 1])
+            else:
+                yield words.spans(np.array([start]), end - start) if end > start else grams[:0]
 
 
 def _set_id(grams: np.ndarray) -> int:
-    return int(mixed(Rolling(grams).all_of(len(grams), 1) + np.uint64(len(grams))).view(np.int64)[0])
+    return int(grams.sum(dtype=np.uint64).view(np.int64))
 
 
 class _Order:
@@ -79,7 +88,7 @@ def _documents(texts: DataFrame, n: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [ngram_set(t.as_py(), n) for t in batch.column("text")]
+            sets = list(ngram_sets(batch.column("text").to_pylist(), n))
             ids = [_set_id(s) if len(s) else None for s in sets]
             grams, counts = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
             again = counts > 1
@@ -100,8 +109,7 @@ def _prefixes(texts: DataFrame, n: int, percent: int, order) -> DataFrame:
         done = set()
         for batch in batches:
             parts = []
-            for text in batch.column("text"):
-                grams = ngram_set(text.as_py(), n)
+            for grams in ngram_sets(batch.column("text").to_pylist(), n):
                 if len(grams) and (key := _set_id(grams)) not in done:
                     done.add(key)
                     size = len(grams)
@@ -129,8 +137,7 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, n: int, order) -> DataFrame:
         done = set()
         for batch in batches:
             keys, rows = [], []
-            for text in batch.column("text"):
-                grams = ngram_set(text.as_py(), n)
+            for grams in ngram_sets(batch.column("text").to_pylist(), n):
                 if len(grams) and (key := _set_id(grams)) not in done:
                     place = key % _FILTER_BITS
                     if int(table.value[place // 64]) >> (place % 64) & 1:
@@ -207,14 +214,19 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str =
                                                 frequent["n"].to_numpy()))
 
     of_gram = Window.partitionBy("gram")
+    before = F.row_number().over(Window.partitionBy("set").orderBy("at")) - 1
     index = stored(_prefixes(texts, n, percent, order)
                    .withColumn("differ", F.min("set").over(of_gram) != F.max("set").over(of_gram))
-                   .where("differ").drop("differ").dropDuplicates(["gram", "set"]), "shared-prefixes")
+                   .where("differ").drop("differ").dropDuplicates(["gram", "set"]).withColumn("before", before),
+                   "shared-prefixes")
 
     def may_link(a: str, b: str) -> Column:
-        """Whether two sets with an n-gram in common at these places can still be similar."""
-        most = (F.least(f"{a}.at", f"{b}.at") + 1
-                + F.least(F.col(f"{a}.size") - F.col(f"{a}.at"), F.col(f"{b}.size") - F.col(f"{b}.at")) - 1)
+        """Whether two sets with an n-gram in common at these places can still be similar.
+
+        What comes before can match only where other sets hold it too, what follows may match in full.
+        """
+        most = (F.least(f"{a}.before", f"{b}.before")
+                + F.least(F.col(f"{a}.size") - F.col(f"{a}.at"), F.col(f"{b}.size") - F.col(f"{b}.at")))
         return most >= _needed(F.col(f"{a}.size"), F.col(f"{b}.size"), percent)
 
     def likely(pairs: DataFrame) -> DataFrame:
@@ -224,7 +236,7 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str =
         return (pairs.groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("shared"))
                 .where(F.col("shared") >= F.least(least_shared("size_a"), least_shared("size_b"))))
 
-    hubs = index.groupBy("gram").agg(F.min(F.struct("at", "set", "size")).alias("hub")).select("gram", "hub.*")
+    hubs = index.groupBy("gram").agg(F.min(F.struct("at", "set", "size", "before")).alias("hub")).select("gram", "hub.*")
     stars = (index.alias("y").join(hubs.alias("x"), "gram").where("x.set != y.set").where(may_link("x", "y"))
              .select(F.col("x.set").alias("a"), F.col("y.set").alias("b"), F.col("x.size").alias("size_a"),
                      F.col("y.size").alias("size_b")))
@@ -234,7 +246,7 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str =
 
     labels = component_labels(links)
     labelled = stored(index.join(labels, index["set"] == labels["node"], "left")
-                      .select("gram", "set", "size", "at", F.coalesce("label", "set").alias("label")), "labelled-prefixes")
+                      .select("gram", "set", "size", "at", "before", F.coalesce("label", "set").alias("label")), "labelled-prefixes")
     # of each n-gram's sets, those outside the group of the first one meet all others
     main = (labelled.groupBy("gram").agg(F.min(F.struct("at", "set", "label"))["label"].alias("main"),
                                          F.min("label").alias("low"), F.max("label").alias("high"))

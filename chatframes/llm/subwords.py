@@ -6,8 +6,8 @@ import json
 import os
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
-from os.path import commonprefix
 
+import pyarrow as pa
 import regex
 
 #: The split of byte-level vocabularies: contractions, letters, digits and other signs, each with
@@ -71,8 +71,11 @@ def walk_trie(words: Iterable[bytes], root, step: Callable) -> Iterator[tuple[by
     """
     path, before = [root], b""
     for word in sorted(words):
-        del path[len(commonprefix((before, word))) + 1:]
-        while len(path) <= len(word):
+        shared, most = 0, min(len(before), len(word))
+        while shared < most and before[shared] == word[shared]:
+            shared += 1
+        del path[shared + 1:]
+        for _ in range(len(word) - shared):
             path.append(step(word, path))
         before = word
         yield word, path
@@ -81,13 +84,21 @@ def walk_trie(words: Iterable[bytes], root, step: Callable) -> Iterator[tuple[by
 class WordMemo(dict):
     """Results by word, kept between batches; emptied when full, since it only saves time."""
 
-    def __init__(self, compute: Callable[[Iterable[str]], dict], most: int = 400_000):
+    def __init__(self, compute: Callable[[Iterable[str]], dict], most: int = 300_000):
         super().__init__()
         self._compute, self._most = compute, most
 
     def learn(self, words: Iterable[str]) -> None:
-        if new := {w for w in set(words) if w not in self}:
+        words = set(words)
+        if new := {w for w in words if w not in self}:
             if len(self) + len(new) > self._most:
                 self.clear()
-                new = set(words)
+                new = words
             self.update(self._compute(new))
+
+
+def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, so that the words of only some texts are in memory at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)

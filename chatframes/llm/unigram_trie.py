@@ -8,12 +8,13 @@ for every document that holds it.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from math import log
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chatframes.llm.subwords import Vocabulary, WordMemo, default_path, walk_trie
+from chatframes.llm.subwords import Vocabulary, WordMemo, default_path, in_parts, walk_trie
 
 
 class Counter:
@@ -43,12 +44,13 @@ class Counter:
             out[texts[word]] = -tokens, score
         return out
 
-    def count(self, text: str) -> tuple[int, int, float]:
-        """Words, tokens and the log-probability of the best segmentation."""
-        words = self.vocabulary.words(text)
-        self._known.learn(words)
-        found = [self._known[w] for w in words]
-        return len(words), sum(n for n, _ in found), sum(s for _, s in found)
+    def count(self, texts: list[str]) -> Iterator[tuple[int, int, float]]:
+        """Words, tokens and log-probability of each text's best segmentation; all texts share one trie."""
+        split = [self.vocabulary.words(t) for t in texts]
+        self._known.learn(chain.from_iterable(split))
+        for words in split:
+            found = [self._known[w] for w in words]
+            yield len(words), sum(n for n, _ in found), sum(s for _, s in found)
 
 
 def count_tokens(docs: DataFrame, path: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -64,9 +66,8 @@ def count_tokens(docs: DataFrame, path: str | None = None, id_col: str = "doc_id
     texts = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [counter.value.count(t.as_py() or "") for t in batch.column("text")]
-            words, tokens, scores = zip(*found) if found else ((), (), ())
+        for batch in in_parts(batches):
+            words, tokens, scores = zip(*counter.value.count([t or "" for t in batch.column("text").to_pylist()]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(words, pa.int64()), pa.array(tokens, pa.int64()),
                  pa.array(scores, pa.float64())], ["doc_id", "n_words", "n_tokens", "log_prob"])
