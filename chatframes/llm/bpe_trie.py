@@ -44,7 +44,7 @@ class Encoder:
 
     def _may_follow(self, before: int, token: int) -> bool:
         pair = [self._pieces[i] for i in (before, token) if i != _NONE]
-        return self.merged(b"".join(pair)) == pair
+        return tuple(pair) not in self.vocabulary.merges and self.merged(b"".join(pair)) == pair
 
     def _last_token(self, word: bytes, path: list[int]) -> int:
         end, ids, known = len(path), self.vocabulary.ids, self._fits
@@ -77,8 +77,8 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text; distinct words of all the texts share one trie."""
         split = [self.vocabulary.words(t) for t in texts]
-        self._known.learn(chain.from_iterable(split))
-        return [list(chain.from_iterable(map(self._known.__getitem__, words))) for words in split]
+        known = self._known(chain.from_iterable(split))
+        return [list(chain.from_iterable(map(known.__getitem__, words))) for words in split]
 
 
 def encode(docs: DataFrame, path: str | None = None, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:

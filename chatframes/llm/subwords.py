@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 
@@ -81,20 +82,22 @@ def walk_trie(words: Iterable[bytes], root, step: Callable) -> Iterator[tuple[by
         yield word, path
 
 
-class WordMemo(dict):
-    """Results by word, kept between batches; emptied when full, since it only saves time."""
+class WordMemo:
+    """Results by word. Those of words that occur more than once at a time are kept for later texts."""
 
     def __init__(self, compute: Callable[[Iterable[str]], dict], most: int = 300_000):
-        super().__init__()
-        self._compute, self._most = compute, most
-
-    def learn(self, words: Iterable[str]) -> None:
-        words = set(words)
-        if new := {w for w in words if w not in self}:
-            if len(self) + len(new) > self._most:
-                self.clear()
-                new = words
-            self.update(self._compute(new))
+        self._compute, self._most, self._kept = compute, most, {}
+
+    def __call__(self, words: Iterable[str]) -> dict:
+        """The results of at least these words."""
+        counts, kept = Counter(words), self._kept
+        found = self._compute({w for w in counts if w not in kept})
+        again = {w: x for w, x in found.items() if counts[w] > 1}
+        found.update((w, kept[w]) for w in counts if w in kept)
+        if len(kept) + len(again) > self._most:
+            kept.clear()  # it only saves time
+        kept.update(again)
+        return found
 
 
 def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from chatframes.llm.subwords import Vocabulary, WordMemo, default_path, in_parts, walk_trie
 
 
-class Counter:
+class TokenCounter:
     """Piece probabilities follow Zipf's law over the vocabulary's order, which is by frequency."""
 
     def __init__(self, vocabulary: Vocabulary):
@@ -27,7 +27,7 @@ class Counter:
         self._known = WordMemo(self._counted)
 
     def __reduce__(self):
-        return Counter, (self.vocabulary,)
+        return TokenCounter, (self.vocabulary,)
 
     def _forward(self, word: bytes, path: list[tuple[float, int]]) -> tuple[float, int]:
         """The best score of a prefix and its number of tokens, negated, so that fewer win a tie."""
@@ -47,9 +47,9 @@ class Counter:
     def count(self, texts: list[str]) -> Iterator[tuple[int, int, float]]:
         """Words, tokens and log-probability of each text's best segmentation; all texts share one trie."""
         split = [self.vocabulary.words(t) for t in texts]
-        self._known.learn(chain.from_iterable(split))
+        known = self._known(chain.from_iterable(split))
         for words in split:
-            found = [self._known[w] for w in words]
+            found = [known[w] for w in words]
             yield len(words), sum(n for n, _ in found), sum(s for _, s in found)
 
 
@@ -62,7 +62,7 @@ def count_tokens(docs: DataFrame, path: str | None = None, id_col: str = "doc_id
     log-probability 0. There is one row for each row of `docs`, repeated or not; ids may be null
     and other columns are ignored.
     """
-    counter = docs.sparkSession.sparkContext.broadcast(Counter(Vocabulary(path or default_path())))
+    counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(Vocabulary(path or default_path())))
     texts = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
