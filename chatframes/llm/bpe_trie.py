@@ -11,11 +11,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatframes.llm.subwords import Vocabulary, WordMemo, default_path, in_parts, walk_trie
+from chatframes.llm.storage import in_parts
+from chatframes.llm.subwords import Vocabulary, WordMemo, default_path, walk_trie
 
 
 #: Stands for "no token yet" at the start of a word.
@@ -113,8 +115,10 @@ def decode(encoded: DataFrame, path: str | None = None, ids_col: str = "token_id
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):
-            texts = [b"".join(map(table.value.__getitem__, ids or ())).decode("utf-8", "replace")
-                     for ids in (x.as_py() for x in batch.column(ids_col))]
+            ids = batch.column(ids_col)
+            found = list(map(table.value.__getitem__, ids.flatten().to_numpy(zero_copy_only=False).tolist()))
+            ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+            texts = [b"".join(found[a:b]).decode("utf-8", "replace") for a, b in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              [*batch.schema.names, text_col])
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from chatframes.llm.components import component_labels
 from chatframes.llm.rolling import Rolling, word_bounds, word_codes
-from chatframes.llm.storage import id_key, id_value, stored
+from chatframes.llm.storage import id_key, id_value, in_parts, stored
 
 #: The most n-grams that are known as frequent. They only set the order, never what is found.
 _FREQUENT = 500_000
@@ -87,7 +87,7 @@ def _documents(texts: DataFrame, n: int) -> DataFrame:
     """One row for each document with its set's size and id, and rows that count n-grams seen in several documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, 5000):
             sets = list(ngram_sets(batch.column("text").to_pylist(), n))
             ids = [_set_id(s) if len(s) else None for s in sets]
             grams, counts = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
@@ -107,7 +107,7 @@ def _prefixes(texts: DataFrame, n: int, percent: int, order) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = set()
-        for batch in batches:
+        for batch in in_parts(batches):
             parts = []
             for grams in ngram_sets(batch.column("text").to_pylist(), n):
                 if len(grams) and (key := _set_id(grams)) not in done:
@@ -135,7 +135,7 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, n: int, order) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = set()
-        for batch in batches:
+        for batch in in_parts(batches):
             keys, rows = [], []
             for grams in ngram_sets(batch.column("text").to_pylist(), n):
                 if len(grams) and (key := _set_id(grams)) not in done:

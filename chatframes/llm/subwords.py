@@ -8,7 +8,6 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 
-import pyarrow as pa
 import regex
 
 #: The split of byte-level vocabularies: contractions, letters, digits and other signs, each with
@@ -98,10 +97,3 @@ class WordMemo:
             kept.clear()  # it only saves time
         kept.update(again)
         return found
-
-
-def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """Smaller batches, so that the words of only some texts are in memory at once."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)

@@ -14,7 +14,8 @@ from math import log
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chatframes.llm.subwords import Vocabulary, WordMemo, default_path, in_parts, walk_trie
+from chatframes.llm.storage import in_parts
+from chatframes.llm.subwords import Vocabulary, WordMemo, default_path, walk_trie
 
 
 class TokenCounter:
