@@ -2,8 +2,9 @@
 
 ``try_parse_json`` alone stops after the first complete value and ignores any
 trailing text. Wrapping the text in ``[`` ... ``]`` turns trailing text into a
-syntax error (or a second array element), so a text is one JSON value exactly
-when the wrapped array parses and holds one element.
+syntax error (or a second array element). Trailing text that begins with a closing
+bracket would end that array early, but can't end an object as well, so a text is
+one JSON value exactly when it parses inside both, as the array's one element.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ def parse_single_json(text: Column) -> Column:
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     elems = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.size(elems) == 1, F.get(elems, 0))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when((F.size(elems) == 1) & member.isNotNull(), F.get(elems, 0))
 
 
 def variant_kind(v: Column) -> Column:

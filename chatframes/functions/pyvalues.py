@@ -17,6 +17,7 @@ Spark.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
 from pyspark.sql import Column
@@ -31,6 +32,16 @@ DEFAULT_NO_RESULT = "No result from MCP"
 _BAD = object()
 
 
+def storable(text: str | None) -> str | None:
+    """The text with halves of surrogate pairs replaced; UTF-8 columns can't hold them."""
+    return text if text is None else text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
+def allow_long_integers() -> None:
+    """Python refuses to read or print integers of more than 4,300 digits unless told otherwise."""
+    sys.set_int_max_str_digits(0)
+
+
 def _reject_constant(name: str):
     raise ValueError(f"non-standard JSON constant {name}")
 
@@ -106,7 +117,9 @@ def evaluate_call(tool_name: Column, arguments: Column,
 
     @pandas_udf("args_ok boolean, failed boolean, result string")
     def _udf(names: pd.Series, texts: pd.Series) -> pd.DataFrame:
+        allow_long_integers()
         rows = [_evaluate(n, t, divide_by_zero) for n, t in zip(names, texts)]
+        rows = [(ok, failed, storable(result)) for ok, failed, result in rows]
         return pd.DataFrame(rows, columns=["args_ok", "failed", "result"])
 
     return _udf(tool_name, arguments)
@@ -130,7 +143,8 @@ def render_tool_response(body: Column, no_result: str = DEFAULT_NO_RESULT) -> Co
 
     @pandas_udf("decides boolean, result string")
     def _udf(bodies: pd.Series) -> pd.DataFrame:
-        rows = [_render_response(b, no_result) for b in bodies]
+        allow_long_integers()
+        rows = [(decides, storable(result)) for decides, result in (_render_response(b, no_result) for b in bodies)]
         return pd.DataFrame(rows, columns=["decides", "result"])
 
     return _udf(body)

@@ -135,8 +135,9 @@ def _spread_key(needed: Column, key: Column, request_id: Column) -> Column:
 
 
 def judge_requests(requests: DataFrame, chats: DataFrame, llm_configs: DataFrame,
-                   mcp_configs: DataFrame, token: str | None) -> DataFrame:
-    """Every request with its outcome and the columns later jobs need.
+                   mcp_configs: DataFrame, token: str | None, method: str | None = None,
+                   route: str | None = None) -> DataFrame:
+    """Every request, or those of one method and route, with its outcome and the columns later jobs need.
 
     Columns: request_id, ts, method, route, chat_id, caller, auth, outcome, the
     payload columns (kind, valid and the body fields), the parsed ``mcp_id`` and
@@ -148,6 +149,9 @@ def judge_requests(requests: DataFrame, chats: DataFrame, llm_configs: DataFrame
     caller's first config and server ownership. Only rows that need a lookup
     can match; the others carry spread filler keys.
     """
+    only = route
+    if only:  # copies of a request are alike, so the filter may come first and reach the scan
+        requests = requests.filter((F.col("method") == method) & (F.col("route") == only))
     base = requests.select(
         "request_id", "ts", "method", "route", "chat_id", "mcp_id_raw", "body",
         F.col("x_user_id").alias("caller"),
@@ -173,15 +177,23 @@ def judge_requests(requests: DataFrame, chats: DataFrame, llm_configs: DataFrame
         "__k_srv": _spread_key(needs_srv, F.col("mcp_id"), F.col("request_id"))})
 
     owned = chats.select(F.col("id").alias("__cid"), F.col("user_id").alias("__cuid"))
-    j = base.join(owned, (base.__k_chat == owned.__cid) & (base.caller == owned.__cuid)
-                  & base.__need_chat, "left")
+
+    def look_up(rows: DataFrame, table: DataFrame, match: Column, *routes: str) -> DataFrame:
+        """Left join, or just its empty columns where no wanted request needs the table."""
+        if only and only not in routes:
+            return rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in table.schema})
+        return rows.join(table, match, "left")
+
+    j = look_up(base, owned, (F.col("__k_chat") == F.col("__cid")) & (F.col("caller") == F.col("__cuid"))
+                & F.col("__need_chat"), R_CHAT, R_MESSAGES, R_LINK)
     cfg = first_llm_config(llm_configs).select(
         F.col("user_id").alias("__uid"), F.col("id").alias("config_id"), F.col("model").alias("cfg_model"),
         F.col("base_url").alias("cfg_base_url"), F.col("folder_id").alias("cfg_folder_id"), "model_uri")
-    j = j.join(cfg, (j.__k_cfg == cfg.__uid) & j.__need_cfg, "left")
+    j = look_up(j, cfg, (F.col("__k_cfg") == F.col("__uid")) & F.col("__need_cfg"), R_MESSAGES)
     servers = mcp_configs.select(F.col("id").cast("string").alias("__sid"),
                                  F.col("user_id").alias("__suid"), F.col("name").alias("__sname"))
-    j = j.join(servers, (j.__k_srv == servers.__sid) & (j.caller == servers.__suid) & j.__need_srv, "left")
+    j = look_up(j, servers, (F.col("__k_srv") == F.col("__sid")) & (F.col("caller") == F.col("__suid"))
+                & F.col("__need_srv"), R_LINK)
 
     own_chat = F.col("__cid").isNotNull()
     outcome = (F.when(~pending, F.col("early"))

@@ -17,8 +17,9 @@ from chatframes.sources.tables import Tables
 AUTH_TOKEN = "srv-7c1e0b5a2f"
 
 
-def judged_requests(t: Tables, token: str | None = AUTH_TOKEN) -> DataFrame:
-    return access.judge_requests(t.api_requests, t.chats, t.llm_configs, t.mcp_configs, token)
+def judged_requests(t: Tables, token: str | None = AUTH_TOKEN, method: str | None = None,
+                    route: str | None = None) -> DataFrame:
+    return access.judge_requests(t.api_requests, t.chats, t.llm_configs, t.mcp_configs, token, method, route)
 
 
 def classify_auth(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN) -> DataFrame:
@@ -34,11 +35,11 @@ def request_outcomes(spark: SparkSession, root: str, token: str | None = AUTH_TO
 
 
 def admit_turns(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN) -> DataFrame:
-    return access.admit_turns(judged_requests(Tables(spark, root), token)).drop("ts")
+    return access.admit_turns(judged_requests(Tables(spark, root), token, "POST", access.R_MESSAGES)).drop("ts")
 
 
 def check_links(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN) -> DataFrame:
-    return access.check_links(judged_requests(Tables(spark, root), token))
+    return access.check_links(judged_requests(Tables(spark, root), token, "POST", access.R_LINK))
 
 
 def list_llm_configs(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN) -> DataFrame:
@@ -74,7 +75,7 @@ def foreign_chat_attempts(spark: SparkSession, root: str, token: str | None = AU
 def turn_waves(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN) -> DataFrame:
     """Admitted send requests ranked within their chat by (ts, request_id): the wave they run in."""
     t = Tables(spark, root)
-    ok = access.admit_turns(judged_requests(t, token)).filter(F.col("outcome") == "ok") \
+    ok = access.admit_turns(judged_requests(t, token, "POST", access.R_MESSAGES)).filter(F.col("outcome") == "ok") \
         .select("request_id", "chat_id", "ts")
     ranked = ordering.rank_within(ok, ["chat_id"], ["ts", "request_id"], ordering.time_bucket(F.col("ts")),
                                   out="wave", base=1)
@@ -108,7 +109,7 @@ def chat_activity(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN
         .filter(F.col("chat_id").isNotNull())
     reqs = req.groupBy("chat_id").agg(F.count(F.lit(1)).alias("requests"),
                                       F.max("ts").alias("last_request_ts"))
-    sends = (access.admit_turns(judged_requests(t, token)).filter(F.col("outcome") == "ok")
+    sends = (access.admit_turns(judged_requests(t, token, "POST", access.R_MESSAGES)).filter(F.col("outcome") == "ok")
              .groupBy("chat_id").agg(F.count(F.lit(1)).alias("sends_ok")))
     runs = t.agent_runs.groupBy("chat_id").agg(F.count(F.lit(1)).alias("runs"))
     msgs = t.messages.groupBy("chat_id").agg(F.count(F.lit(1)).alias("stored_messages"))
@@ -130,7 +131,7 @@ def chat_history(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN)
     from chatframes.operators.prompts import collect_history
 
     t = Tables(spark, root)
-    reqs = (judged_requests(t, token)
+    reqs = (judged_requests(t, token, "GET", access.R_CHAT)
             .filter((F.col("method") == "GET") & (F.col("route") == access.R_CHAT) & (F.col("auth") == "ok"))
             .select("request_id", "chat_id", "outcome"))
     hist = collect_history(t.messages).select("chat_id", "pos", "role", "content")

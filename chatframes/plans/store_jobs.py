@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatframes.operators import audits, prompts, store, traces, turns
+from chatframes.operators import access, audits, prompts, store, traces, turns
 from chatframes.plans.access_jobs import AUTH_TOKEN, judged_requests
 from chatframes.plans.tool_jobs import toolsets
 from chatframes.plans.trace_jobs import steps
@@ -35,8 +35,7 @@ def open_store(spark: SparkSession, root: str) -> DataFrame:
 
 
 def admitted_turns(t: Tables, token: str | None = AUTH_TOKEN) -> DataFrame:
-    from chatframes.operators.access import admit_turns
-    return admit_turns(judged_requests(t, token)).filter(F.col("outcome") == "ok")
+    return access.admit_turns(judged_requests(t, token, "POST", access.R_MESSAGES)).filter(F.col("outcome") == "ok")
 
 
 def history(t: Tables) -> DataFrame:
@@ -65,21 +64,21 @@ def build_llm_requests(spark: SparkSession, root: str, token: str | None = AUTH_
 
 def add_llm_configs(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN) -> DataFrame:
     t = Tables(spark, root)
-    return store.add_llm_configs(judged_requests(t, token), t.llm_configs)
+    return store.add_llm_configs(judged_requests(t, token, "POST", access.R_LLM), t.llm_configs)
 
 
 def add_mcp_configs(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN) -> DataFrame:
     t = Tables(spark, root)
-    return store.add_mcp_configs(judged_requests(t, token), t.mcp_configs)
+    return store.add_mcp_configs(judged_requests(t, token, "POST", access.R_MCP), t.mcp_configs)
 
 
 def create_chats(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN) -> DataFrame:
-    return store.create_chats(judged_requests(Tables(spark, root), token))
+    return store.create_chats(judged_requests(Tables(spark, root), token, "POST", access.R_CHATS))
 
 
 def link_servers(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN) -> DataFrame:
     t = Tables(spark, root)
-    pairs = (judged_requests(t, token)
+    pairs = (judged_requests(t, token, "POST", access.R_LINK)
              .filter((F.col("route") == "/chats/{chat_id}/mcp/{mcp_id}") & (F.col("outcome") == "ok")))
     return store.link_servers(t.chat_mcp, pairs)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatframes.operators import traces
+from chatframes.operators.access import R_MESSAGES
 from chatframes.plans.access_jobs import AUTH_TOKEN, judged_requests
 from chatframes.sources.tables import Tables
 
@@ -109,7 +110,7 @@ def server_failover_stats(spark: SparkSession, root: str) -> DataFrame:
 def model_usage(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN) -> DataFrame:
     """Replies, failed replies and token sums per model address and day."""
     t = Tables(spark, root)
-    judged = judged_requests(t, token).select("request_id", "model_uri")
+    judged = judged_requests(t, token, "POST", R_MESSAGES).select("request_id", "model_uri")
     runs = t.agent_runs.select("run_id", "request_id").join(judged, "request_id", "left")
     replies = traces.dedup_replies(t.completions).join(runs.select("run_id", "model_uri"), "run_id")
     kinds = (steps(t).groupBy("run_id", "iteration")

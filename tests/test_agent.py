@@ -7,7 +7,7 @@ from chatframes.operators import agent
 
 def _turns(spark, chat_ids):
     rows = [(i, c, "https://model.invalid/v1", "key-made-up-for-test", None, "m",
-             [("system", "sys", None, None), ("user", "What is 10 times 2?", None, None)])
+             [("system", "sys", None, None), ("user", "Double the ten apples in my basket.", None, None)])
             for i, c in enumerate(chat_ids, start=1)]
     schema = (f"request_id bigint, chat_id string, endpoint string, api_key string, folder_header string, "
               f"model_uri string, messages array<{agent.MESSAGE}>")
@@ -37,7 +37,7 @@ def test_tool_call_then_answer(spark):
     assert (r.outcome, r.iterations, r.executed_calls, r.answer) == ("answered", 2, 1, "The answer is 20")
     saved = agent.saved_rows(res).orderBy("pos").collect()
     assert [(s.role, s.content) for s in saved] == [
-        ("system", "sys"), ("user", "What is 10 times 2?"), ("assistant", None), ("tool", "20"),
+        ("system", "sys"), ("user", "Double the ten apples in my basket."), ("assistant", None), ("tool", "20"),
         ("assistant", "The answer is 20")]
 
 
