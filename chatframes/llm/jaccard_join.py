@@ -31,6 +31,8 @@ from chatframes.llm.storage import id_key, id_value, in_parts, stored
 _FREQUENT = 500_000
 #: Bits of the filter that tells which sets are needed for comparisons; false hits cost time alone.
 _FILTER_BITS = 2 ** 26
+#: Sort keys from here on belong to frequent n-grams.
+_FIRST_FREQUENT = np.uint64(2 ** 63)
 #: Partners of one set that are compared in one group.
 _PARTNERS = 256
 
@@ -73,7 +75,7 @@ class _Order:
         if len(self._grams):
             at = np.minimum(np.searchsorted(self._grams, grams), len(self._grams) - 1)
             known = self._grams[at] == grams
-            keys[known] = self._rank[at[known]] + np.uint64(2 ** 63)
+            keys[known] = self._rank[at[known]] + _FIRST_FREQUENT
         keys.sort()
         return keys
 
@@ -103,7 +105,11 @@ def _documents(texts: DataFrame, n: int) -> DataFrame:
 
 
 def _prefixes(texts: DataFrame, n: int, percent: int, order) -> DataFrame:
-    """The beginning of each set, one row for each n-gram: `gram`, `set`, `size`, `at`."""
+    """The beginning of each set, one row for each n-gram: `gram`, `set`, `size`, `cut` (its length), `at`.
+
+    Beginnings that reach into the frequent n-grams are those of common texts, with many sets to
+    tell apart. They are indexed as far as the middle.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = set()
@@ -112,15 +118,17 @@ def _prefixes(texts: DataFrame, n: int, percent: int, order) -> DataFrame:
             for grams in ngram_sets(batch.column("text").to_pylist(), n):
                 if len(grams) and (key := _set_id(grams)) not in done:
                     done.add(key)
-                    size = len(grams)
-                    first = order.value(grams)[:size - -(-size * percent // 100) + 1]
-                    parts.append((first.view(np.int64), np.full(len(first), key), np.full(len(first), size),
-                                  np.arange(len(first))))
+                    size, keys = len(grams), order.value(grams)
+                    cut = size - -(-size * percent // 100) + 1
+                    if keys[cut - 1] >= _FIRST_FREQUENT:
+                        cut = max(cut, size // 2)
+                    parts.append((keys[:cut].view(np.int64), np.full(cut, key), np.full(cut, size), np.full(cut, cut),
+                                  np.arange(cut)))
             if parts:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(p)) for p in zip(*parts)],
-                                                 ["gram", "set", "size", "at"])
+                                                 ["gram", "set", "size", "cut", "at"])
 
-    return texts.select("text").mapInArrow(run, "gram long, set long, size long, at long")
+    return texts.select("text").mapInArrow(run, "gram long, set long, size long, cut long, at long")
 
 
 def _full_sets(texts: DataFrame, wanted: DataFrame, n: int, order) -> DataFrame:
@@ -229,35 +237,32 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str =
                 + F.least(F.col(f"{a}.size") - F.col(f"{a}.at"), F.col(f"{b}.size") - F.col(f"{b}.at")))
         return most >= _needed(F.col(f"{a}.size"), F.col(f"{b}.size"), percent)
 
-    def likely(pairs: DataFrame) -> DataFrame:
-        """Pairs that share as many n-grams in their prefixes as similar sets must."""
-        def least_shared(size: str) -> Column:
-            return _needed(F.col("size_a"), F.col("size_b"), percent) - F.ceil(F.col(size) * percent / 100) + 1
-        return (pairs.groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("shared"))
-                .where(F.col("shared") >= F.least(least_shared("size_a"), least_shared("size_b"))))
-
-    hubs = index.groupBy("gram").agg(F.min(F.struct("at", "set", "size", "before")).alias("hub")).select("gram", "hub.*")
-    stars = (index.alias("y").join(hubs.alias("x"), "gram").where("x.set != y.set").where(may_link("x", "y"))
-             .select(F.col("x.set").alias("a"), F.col("y.set").alias("b"), F.col("x.size").alias("size_a"),
-                     F.col("y.size").alias("size_b")))
-    nearest = (likely(stars).groupBy("b").agg(F.max(F.struct("shared", "a")).alias("best"))
+    hubs = index.groupBy("gram").agg(F.min(F.struct("at", "set", "size", "cut", "before")).alias("hub")).select("gram", "hub.*")
+    stars = index.alias("y").join(hubs.alias("x"), "gram").where("x.set != y.set").where(may_link("x", "y"))
+    nearest = (stars.groupBy(F.col("x.set").alias("a"), F.col("y.set").alias("b")).agg(F.count("*").alias("shared"))
+               .groupBy("b").agg(F.max(F.struct("shared", "a")).alias("best")).where("best.shared > 1")
                .select(F.col("best.a").alias("a"), "b"))
     links = stored(_links(stored(nearest, "first-pairs"), texts, n, percent, order), "first-links")
 
     labels = component_labels(links)
     labelled = stored(index.join(labels, index["set"] == labels["node"], "left")
-                      .select("gram", "set", "size", "at", "before", F.coalesce("label", "set").alias("label")), "labelled-prefixes")
+                      .select(*index.columns, F.coalesce("label", "set").alias("label")), "labelled-prefixes")
     # of each n-gram's sets, those outside the group of the first one meet all others
     main = (labelled.groupBy("gram").agg(F.min(F.struct("at", "set", "label"))["label"].alias("main"),
                                          F.min("label").alias("low"), F.max("label").alias("high"))
             .where("low != high").select("gram", "main"))
     mixed_grams = labelled.join(main, "gram")
     rest = (mixed_grams.where("label != main").alias("x").join(mixed_grams.alias("y"), "gram")
-            .where("x.label != y.label and (y.label = y.main or x.set < y.set)").where(may_link("x", "y"))
-            .select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b"),
-                    F.when(F.col("x.set") < F.col("y.set"), F.col("x.size")).otherwise(F.col("y.size")).alias("size_a"),
-                    F.when(F.col("x.set") < F.col("y.set"), F.col("y.size")).otherwise(F.col("x.size")).alias("size_b")))
-    more = _links(stored(likely(rest).select("a", "b"), "further-pairs"), texts, n, percent, order)
+            .where("x.label != y.label and (y.label = y.main or x.set < y.set)").where(may_link("x", "y")))
+
+    def least_shared(side: str) -> Column:
+        """What similar sets share within their beginnings, if this side's is the one that ends first."""
+        return _needed(F.col("x.size"), F.col("y.size"), percent) - F.col(f"{side}.size") + F.col(f"{side}.cut")
+
+    likely = (rest.select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b"),
+                          F.least(least_shared("x"), least_shared("y")).alias("least"))
+              .groupBy("a", "b", "least").agg(F.count("*").alias("shared")).where("shared >= least").select("a", "b"))
+    more = _links(stored(likely, "further-pairs"), texts, n, percent, order)
     labels = component_labels(links.unionByName(more))
 
     documents = first.where("size is not null").select("doc", "size", "set")
