@@ -8,7 +8,9 @@ spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatframes.functions.text import code_points
@@ -131,3 +133,18 @@ def validate_traces(runs: DataFrame, requests: DataFrame, completions: DataFrame
                 .select(F.lit("attempt_without_call").alias("problem"), "run_id", "iteration", "call_idx",
                         "occurrences"))
     return no_req.unionByName(no_rep).unionByName(orphan).unionByName(repeated).unionByName(attempts)
+
+
+def quarantine_traces(runs: DataFrame, completions: DataFrame, tool_responses: DataFrame,
+                      problems: DataFrame) -> dict[str, DataFrame]:
+    """Each table without the rows that :func:`validate_traces` found fault with, and these rows apart."""
+    tables = {"agent_runs": (runs, ["run_id"], ["run_without_request", "run_without_replies"]),
+              "completions": (completions, ["run_id", "iteration"], ["reply_without_run", "reply_repeated"]),
+              "tool_responses": (tool_responses, ["run_id", "iteration", "call_idx"], ["attempt_without_call"])}
+    parts = {}
+    for name, (table, key, kinds) in tables.items():
+        faulty = problems.filter(F.col("problem").isin(kinds)).select(*(F.col(c).alias(f"__{c}") for c in key))
+        same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"__{c}")) for c in key))
+        parts[name] = table.join(faulty, same, "left_anti")
+        parts[f"{name}_quarantined"] = table.join(faulty, same, "left_semi")
+    return parts

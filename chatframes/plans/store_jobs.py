@@ -1,12 +1,14 @@
 """Store, transcript and audit jobs over a folder of tables: each takes (spark, root) and returns a DataFrame.
 
 Jobs named after a change to the store (adding configs, creating chats,
-linking servers, deleting chats, saving turns) return the rows they would
-write; :mod:`chatframes.sources.sinks` writes them.
+linking servers, deleting chats, saving turns) write the changed tables to
+``target`` (see :class:`chatframes.sources.sinks.Store`) and return what they
+wrote. Run again on the same target, they add nothing a second time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +19,19 @@ from chatframes.plans.access_jobs import AUTH_TOKEN, judged_requests
 from chatframes.plans.tool_jobs import toolsets
 from chatframes.plans.trace_jobs import steps
 from chatframes.session import materialize
+from chatframes.sources.sinks import Store
 from chatframes.sources.tables import STORE_SCHEMAS, Tables
 
 DEFAULT_DELETE_USERS = ("1042",)
 
 
-def open_store(spark: SparkSession, root: str) -> DataFrame:
-    """Sizes of the five stored tables, read with fixed schemas (absent tables read as empty)."""
-    t = Tables(spark, root)
+def open_store(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Sizes of the five stored tables, read with fixed schemas; absent ones are created empty in ``target``."""
+    opened = Store(spark, root, target)
+    opened.create_absent()
     parts = []
     for name in STORE_SCHEMAS:
-        df = t.get(name)
+        df = opened.read(name)
         key = F.struct("chat_id", "mcp_id") if name == "chat_mcp" else F.col("id")
         parts.append(df.agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct(key).alias("distinct_keys"))
                      .select(F.lit(name).alias("table_name"), "row_count", "distinct_keys"))
@@ -62,35 +66,58 @@ def build_llm_requests(spark: SparkSession, root: str, token: str | None = AUTH_
     return prompts.build_llm_requests(admitted, rows, toolsets(t))
 
 
-def add_llm_configs(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN) -> DataFrame:
-    t = Tables(spark, root)
-    return store.add_llm_configs(judged_requests(t, token, "POST", access.R_LLM), t.llm_configs)
+def _add_rows(spark: SparkSession, root: str, target: str | None, token: str | None, table: str, route: str,
+              new_rows: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Append a row to a stored table for each accepted request that hasn't one yet; all rows added so far.
 
+    The added rows are saved with their request ids in the same change as the
+    table, so a job that is run again knows which requests are done.
+    """
+    opened = Store(spark, root, target)
+    requests = judged_requests(opened.base, token, "POST", route)
+    done, stored = opened.saved(f"{table}_added"), opened.read(table)
+    if done is not None:
+        requests = requests.join(done.select("request_id"), "request_id", "left_anti")
+    new = materialize(new_rows(requests, stored))
+    opened.save({table: stored.unionByName(new.drop("request_id")),
+                 f"{table}_added": new if done is None else done.unionByName(new)})
+    return opened.saved(f"{table}_added")
 
-def add_mcp_configs(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN) -> DataFrame:
-    t = Tables(spark, root)
-    return store.add_mcp_configs(judged_requests(t, token, "POST", access.R_MCP), t.mcp_configs)
 
+def add_llm_configs(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN,
+                    target: str | None = None) -> DataFrame:
+    return _add_rows(spark, root, target, token, "llm_configs", access.R_LLM, store.add_llm_configs)
 
-def create_chats(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN) -> DataFrame:
-    return store.create_chats(judged_requests(Tables(spark, root), token, "POST", access.R_CHATS))
 
+def add_mcp_configs(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN,
+                    target: str | None = None) -> DataFrame:
+    return _add_rows(spark, root, target, token, "mcp_configs", access.R_MCP, store.add_mcp_configs)
+
+
+def create_chats(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN,
+                 target: str | None = None) -> DataFrame:
+    return _add_rows(spark, root, target, token, "chats", access.R_CHATS,
+                     lambda requests, _: store.create_chats(requests))
 
-def link_servers(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN) -> DataFrame:
-    t = Tables(spark, root)
-    pairs = (judged_requests(t, token, "POST", access.R_LINK)
-             .filter((F.col("route") == "/chats/{chat_id}/mcp/{mcp_id}") & (F.col("outcome") == "ok")))
-    return store.link_servers(t.chat_mcp, pairs)
 
+def link_servers(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN,
+                 target: str | None = None) -> DataFrame:
+    """The chat_mcp table with every accepted link in it."""
+    opened = Store(spark, root, target)
+    pairs = judged_requests(opened.base, token, "POST", access.R_LINK).filter(F.col("outcome") == "ok")
+    opened.save({"chat_mcp": store.link_servers(opened.read("chat_mcp"), pairs)})
+    return opened.read("chat_mcp")
 
-def delete_chats(spark: SparkSession, root: str, users=DEFAULT_DELETE_USERS) -> DataFrame:
+
+def delete_chats(spark: SparkSession, root: str, users=DEFAULT_DELETE_USERS, target: str | None = None) -> DataFrame:
     """Row counts of chats, messages and chat_mcp before and after deleting the users' chats."""
-    t = Tables(spark, root)
-    after = store.delete_chats(t.chats, t.messages, t.chat_mcp, list(users))
-    parts = [t.get(n).agg(F.count(F.lit(1)).alias("rows_before"))
-             .join(after[n].agg(F.count(F.lit(1)).alias("rows_after")))
-             .select(F.lit(n).alias("table_name"), "rows_before", "rows_after")
-             for n in ("chats", "messages", "chat_mcp")]
+    opened = Store(spark, root, target)
+    before = {name: opened.read(name) for name in ("chats", "messages", "chat_mcp")}
+    opened.save(store.delete_chats(*before.values(), list(users)))
+    parts = [table.agg(F.count(F.lit(1)).alias("rows_before"))
+             .join(opened.read(name).agg(F.count(F.lit(1)).alias("rows_after")))
+             .select(F.lit(name).alias("table_name"), "rows_before", "rows_after")
+             for name, table in before.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -108,9 +135,21 @@ def replay_turn_transcripts(spark: SparkSession, root: str) -> DataFrame:
     return turns.replay_turn_transcripts(replay_rows(t), history(t), sizes=prompts.chat_sizes(t.messages))
 
 
-def save_replayed_turns(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return turns.save_replayed_turns(t.messages, prompts.collect_history(t.messages, keep_id=True), replay_rows(t))
+def save_replayed_turns(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Every stored message with its place in its chat, after all saving runs that weren't saved before.
+
+    The written table holds that place as one more column, which readers of the declared ones don't see.
+    """
+    opened = Store(spark, root, target)
+    new, done = replay_rows(opened.base), opened.saved("saved_runs")
+    if done is not None:
+        new = new.join(done, "run_id", "left_anti")
+    runs = new.select("run_id").distinct()
+    messages = opened.read("messages")
+    history = prompts.collect_history(messages, keep=("id", "tool_call_id", "created_at"))
+    opened.save({"messages": turns.save_replayed_turns(messages, history, new),
+                 "saved_runs": runs if done is None else done.unionByName(runs)})
+    return opened.saved("messages").select("chat_id", "pos", "role", "content", "id")
 
 
 def system_prompt_pileup(spark: SparkSession, root: str) -> DataFrame:
@@ -139,6 +178,16 @@ def validate_store(spark: SparkSession, root: str) -> DataFrame:
     return audits.validate_store(t.chats, t.messages, t.chat_mcp, t.mcp_configs)
 
 
-def validate_traces(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return audits.validate_traces(t.agent_runs, t.api_requests, t.completions, t.tool_responses, steps(t))
+def validate_traces(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Problems of the recorded runs, replies and tool attempts.
+
+    ``target`` gets the problems, and each of the three tables cut in two: the rows
+    that can be replayed under its own name, the others as ``<name>_quarantined``.
+    """
+    opened = Store(spark, root, target)
+    t = opened.base
+    problems = materialize(audits.validate_traces(t.agent_runs, t.api_requests, t.completions, t.tool_responses,
+                                                  steps(t)))
+    opened.save({"trace_problems": problems,
+                 **audits.quarantine_traces(t.agent_runs, t.completions, t.tool_responses, problems)})
+    return opened.saved("trace_problems")
