@@ -20,59 +20,103 @@ from chatframes.llm.storage import in_parts
 from chatframes.llm.subwords import Vocabulary, WordMemo, default_path, walk_trie
 
 
-#: Stands for "no token yet" at the start of a word.
-_NONE = -1
+#: The rank of what never happens.
+_NEVER = float("inf")
 
 
 class Encoder:
+    """Encodes words by merges, each of which comes after those that make its two parts, as training gives them."""
+
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self._pieces = {i: piece for piece, i in vocabulary.ids.items()} | {_NONE: b""}
+        self._pieces = {i: piece for piece, i in vocabulary.ids.items()}
+        self._edges: dict[int, tuple[list, list]] = {}
         self._fits: dict[int, bool] = {}
         self._known = WordMemo(self._encoded)
 
     def __reduce__(self):
         return Encoder, (self.vocabulary,)
 
-    def merged(self, text: bytes) -> list[bytes]:
-        """The plain algorithm: join the pair of lowest rank, leftmost first, until none is left."""
+    def merged(self, text: bytes) -> Iterator[tuple[float, list[bytes]]]:
+        """The plain algorithm: join the pair of lowest rank, leftmost first, until none is left.
+
+        Yields the parts before each merge with its rank, at the end with that of no merge.
+        """
         parts, ranks = [text[i:i + 1] for i in range(len(text))], self.vocabulary.merges
-        while len(parts) > 1:
-            rank, i = min((ranks.get(pair, len(ranks)), i) for i, pair in enumerate(zip(parts, parts[1:])))
-            if rank == len(ranks):
-                break
+        while True:
+            rank, i = min(((ranks.get(pair, _NEVER), i) for i, pair in enumerate(zip(parts, parts[1:]))),
+                          default=(_NEVER, 0))
+            yield rank, parts
+            if rank == _NEVER:
+                return
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        return parts
 
-    def _may_follow(self, before: int, token: int) -> bool:
-        pair = [self._pieces[i] for i in (before, token) if i != _NONE]
-        return tuple(pair) not in self.vocabulary.merges and self.merged(b"".join(pair)) == pair
+    def _edges_of(self, token: int) -> tuple[list, list]:
+        """What stands first, and what stands last, while a token is merged: each part with the rank that ends it.
+
+        Both are empty for a token that the merges never make.
+        """
+        if token not in self._edges:
+            edges: tuple[list, list] = [], []
+            before = 0
+            for rank, parts in self.merged(self._pieces[token]):
+                for edge, part in zip(edges, (parts[0], parts[-1])):
+                    if edge and edge[-1][0] != part:
+                        edge[-1] = edge[-1][0], before
+                    if not edge or edge[-1][0] != part:
+                        edge.append((part, _NEVER))
+                before = rank
+            self._edges[token] = edges if len(parts) == 1 else ([], [])
+        return self._edges[token]
 
-    def _last_token(self, word: bytes, path: list[int]) -> int:
+    def _may_follow(self, before: int, token: int) -> bool:
+        """Whether no merge joins the last part of one token and the first part of the next while they grow."""
+        left, right, ranks = self._edges_of(before)[1], self._edges_of(token)[0], self.vocabulary.merges
+        i = j = 0
+        while i < len(left) and j < len(right):
+            (last, left_until), (first, right_until) = left[i], right[j]
+            rank = ranks.get((last, first), _NEVER)
+            if rank < left_until and rank <= right_until:
+                return False
+            if left_until == right_until == _NEVER:
+                return True
+            if left_until <= right_until:
+                i += 1
+            else:
+                j += 1
+        return False
+
+    def _last_token(self, word: bytes, path: list[tuple | None]) -> tuple:
+        """The last token of the prefix that ends here, with the state before it."""
         end, ids, known = len(path), self.vocabulary.ids, self._fits
         # only one token can be right; it's usually short, so short ones are tried first
         for start in range(end - 1, max(-1, end - self.vocabulary.longest - 1), -1):
             token = ids.get(word[start:end])
             if token is not None:
-                pair = path[start] << 32 | token
+                state = path[start]
+                if state is None:
+                    if self._edges_of(token)[0]:
+                        return token, None
+                    continue
+                pair = state[0] << 32 | token
                 fits = known.get(pair)
                 if fits is None:
                     if len(known) > 1_000_000:
                         known.clear()
-                    fits = known[pair] = self._may_follow(path[start], token)
+                    fits = known[pair] = self._may_follow(state[0], token)
                 if fits:
-                    return token
+                    return token, state
         raise ValueError(f"the vocabulary has no token for {word[end - 1:end]!r}")
 
     def _encoded(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
-        special, pieces = self.vocabulary.special, self._pieces
+        special = self.vocabulary.special
         out = {w: (special[w],) for w in words if w in special}
         texts = {w.encode(): w for w in words if w not in special}
-        for word, path in walk_trie(texts, _NONE, self._last_token):
-            tokens, end = [], len(word)
-            while end:
-                tokens.append(path[end])
-                end -= len(pieces[path[end]])
+        for word, path in walk_trie(texts, None, self._last_token):
+            tokens, state = [], path[-1]
+            while state:
+                token, state = state
+                tokens.append(token)
             out[texts[word]] = tuple(reversed(tokens))
         return out
 
