@@ -32,10 +32,17 @@ class TokenCounter:
 
     def _forward(self, word: bytes, path: list[tuple[float, int]]) -> tuple[float, int]:
         """The best score of a prefix and its number of tokens, negated, so that fewer win a tie."""
-        end, scores = len(path), self._scores
-        return max((path[start][0] + scores[piece], path[start][1] - 1)
-                   for start in range(max(0, end - self.vocabulary.longest), end)
-                   if (piece := word[start:end]) in scores)
+        end, scores, best = len(path), self._scores, None
+        for start in range(max(0, end - self.vocabulary.longest), end):
+            score = scores.get(word[start:end])
+            if score is not None:
+                before, tokens = path[start]
+                score += before
+                if best is None or score > best[0] or score == best[0] and tokens - 1 > best[1]:
+                    best = score, tokens - 1
+        if best is None:
+            raise ValueError(f"the vocabulary has no token for {word[end - 1:end]!r}")
+        return best
 
     def _counted(self, words: Iterable[str]) -> dict[str, tuple[int, float]]:
         out = {w: (1, 0.0) for w in words if w in self.vocabulary.special}
@@ -49,9 +56,9 @@ class TokenCounter:
         """Words, tokens and log-probability of each text's best segmentation; all texts share one trie."""
         split = [self.vocabulary.words(t) for t in texts]
         known = self._known(chain.from_iterable(split))
+        tokens, scores = ({w: x[i] for w, x in known.items()}.__getitem__ for i in (0, 1))
         for words in split:
-            found = [known[w] for w in words]
-            yield len(words), sum(n for n, _ in found), sum(s for _, s in found)
+            yield len(words), sum(map(tokens, words)), sum(map(scores, words))
 
 
 def count_tokens(docs: DataFrame, path: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
