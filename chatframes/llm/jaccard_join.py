@@ -2,9 +2,9 @@
 
 All sets are sorted by one order of n-grams, frequent ones last. Two sets as similar as asked
 share an n-gram near their beginnings, so only these prefixes are indexed. Equal sets count as
-one. Candidates meet in two rounds. In the first, each set is tried against one partner, the
-set that begins closest to it; this joins large groups of near copies at the cost of one
-comparison for each member. The second tries every other pair that its prefixes allow, unless
+one. Candidates meet in two rounds. In the first, each set is tried against a few partners, the
+sets that begin closest to it; this joins large groups of near copies at the cost of a few
+comparisons for each member. The second tries every other pair that its prefixes allow, unless
 the two are in one group already. So no link that changes a group is missed, yet no group is
 compared pair by pair.
 
@@ -33,6 +33,8 @@ _FREQUENT = 500_000
 _FILTER_BITS = 2 ** 26
 #: Sort keys from here on belong to frequent n-grams.
 _FIRST_FREQUENT = np.uint64(2 ** 63)
+#: Partners that a set is tried against in the first round. All others are left to the second.
+_TRIES = 3
 #: Partners of one set that are compared in one group.
 _PARTNERS = 256
 
@@ -240,8 +242,9 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str =
     hubs = index.groupBy("gram").agg(F.min(F.struct("at", "set", "size", "cut", "before")).alias("hub")).select("gram", "hub.*")
     stars = index.alias("y").join(hubs.alias("x"), "gram").where("x.set != y.set").where(may_link("x", "y"))
     nearest = (stars.groupBy(F.col("x.set").alias("a"), F.col("y.set").alias("b")).agg(F.count("*").alias("shared"))
-               .groupBy("b").agg(F.max(F.struct("shared", "a")).alias("best")).where("best.shared > 1")
-               .select(F.col("best.a").alias("a"), "b"))
+               .where("shared > 1")
+               .withColumn("try", F.row_number().over(Window.partitionBy("b").orderBy(F.desc("shared"), F.desc("a"))))
+               .where(F.col("try") <= _TRIES).select("a", "b"))
     links = stored(_links(stored(nearest, "first-pairs"), texts, n, percent, order), "first-links")
 
     labels = component_labels(links)
@@ -252,16 +255,19 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str =
                                          F.min("label").alias("low"), F.max("label").alias("high"))
             .where("low != high").select("gram", "main"))
     mixed_grams = labelled.join(main, "gram")
+    need = _needed(F.col("x.size"), F.col("y.size"), percent)
+    # what similar sets share begins where both have as much left as they must share
+    begins = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at")) >= need
+    # and they share this much within their beginnings, whichever ends first
+    least = need - F.greatest(F.col("x.size") - F.col("x.cut"), F.col("y.size") - F.col("y.cut"))
     rest = (mixed_grams.where("label != main").alias("x").join(mixed_grams.alias("y"), "gram")
-            .where("x.label != y.label and (y.label = y.main or x.set < y.set)").where(may_link("x", "y")))
-
-    def least_shared(side: str) -> Column:
-        """What similar sets share within their beginnings, if this side's is the one that ends first."""
-        return _needed(F.col("x.size"), F.col("y.size"), percent) - F.col(f"{side}.size") + F.col(f"{side}.cut")
-
-    likely = (rest.select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b"),
-                          F.least(least_shared("x"), least_shared("y")).alias("least"))
-              .groupBy("a", "b", "least").agg(F.count("*").alias("shared")).where("shared >= least").select("a", "b"))
+            .where("x.label != y.label and (y.label = y.main or x.set < y.set)").where(begins)
+            .select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b"), least.alias("least"))
+            .distinct())
+    beginnings = mixed_grams.groupBy("set").agg(F.collect_list("gram").alias("grams"))
+    likely = (rest.join(beginnings.select(F.col("set").alias("a"), F.col("grams").alias("grams_a")), "a")
+              .join(beginnings.select(F.col("set").alias("b"), F.col("grams").alias("grams_b")), "b")
+              .where(F.size(F.array_intersect("grams_a", "grams_b")) >= F.col("least")).select("a", "b"))
     more = _links(stored(likely, "further-pairs"), texts, n, percent, order)
     labels = component_labels(links.unionByName(more))
 
