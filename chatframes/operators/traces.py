@@ -200,6 +200,22 @@ def classify_runs(runs: DataFrame, annotated: DataFrame, max_iterations: int = D
                     F.coalesce("executed_calls", F.lit(0)).alias("executed_calls"), "answer"))
 
 
+def executed_names(annotated: DataFrame) -> DataFrame:
+    """run_id and tool_names: the names of the calls that each run executed, in order (at most ten replies' calls)."""
+    executed = annotated.filter((F.col("kind") == "call") & F.col("stop").isNull() & ~F.col("stopped_before"))
+    return (executed.groupBy("run_id")
+            .agg(F.array_sort(F.collect_list(F.struct("iteration", "call_idx", "tool_name"))).alias("__c"))
+            .select("run_id", F.transform("__c", lambda c: c["tool_name"]).alias("tool_names")))
+
+
+def first_difference(a: Column, b: Column) -> Column:
+    """1-based place of the first element that differs or that only one array has, null if there is none."""
+    longest, shortest = F.greatest(F.size(a), F.size(b)), F.least(F.size(a), F.size(b))
+    differing = F.filter(F.sequence(F.lit(1), longest),
+                         lambda i: (i > shortest) | ~F.get(a, i - 1).eqNullSafe(F.get(b, i - 1)))
+    return F.when(longest > 0, F.get(differing, 0))
+
+
 def eval_builtin(steps: DataFrame, tool: str, divide_by_zero: str = DEFAULT_DIVIDE_BY_ZERO) -> DataFrame:
     """Every recorded call of one built-in tool with its result text, or failed."""
     calls = steps.filter((F.col("kind") == "call") & (F.col("tool_name") == tool))

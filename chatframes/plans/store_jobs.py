@@ -152,6 +152,19 @@ def save_replayed_turns(spark: SparkSession, root: str, target: str | None = Non
     return opened.saved("messages").select("chat_id", "pos", "role", "content", "id")
 
 
+def repair_transcripts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Every message that stays when transcripts are made fit for a strict model provider, with its place.
+
+    ``target`` gets the repaired messages table, and all rows removed so far as ``removed_messages``.
+    """
+    opened = Store(spark, root, target)
+    judged, done = materialize(turns.replayable(opened.read("messages"))), opened.saved("removed_messages")
+    removed = judged.filter(~F.col("kept")).drop("kept")
+    kept = prompts.collect_history(judged.filter("kept"), keep=("id", "tool_call_id", "created_at")).drop("n")
+    opened.save({"messages": kept, "removed_messages": removed if done is None else done.unionByName(removed)})
+    return opened.saved("messages").select("chat_id", "pos", "id", "role", "content")
+
+
 def system_prompt_pileup(spark: SparkSession, root: str) -> DataFrame:
     return audits.system_prompt_pileup(Tables(spark, root).messages)
 

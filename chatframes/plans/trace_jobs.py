@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chatframes.operators import traces
 from chatframes.operators.access import R_MESSAGES
 from chatframes.plans.access_jobs import AUTH_TOKEN, judged_requests
+from chatframes.session import materialize
 from chatframes.sources.tables import Tables
 
 
@@ -55,6 +56,32 @@ def classify_runs(spark: SparkSession, root: str) -> DataFrame:
     return run_classification(Tables(spark, root))
 
 
+def _behaviour(replies: DataFrame, key: str, side: str) -> DataFrame:
+    """How the turns behind these replies go, one row per ``key``, with columns named after ``side``."""
+    annotated = materialize(traces.annotate_runs(traces.parse_completions(replies.withColumnRenamed(key, "run_id"))))
+    turns = traces.classify_runs(annotated.select("run_id").distinct(), annotated)
+    return turns.join(traces.executed_names(annotated), "run_id", "left").select(
+        F.col("run_id").alias(key), *[F.col(c).alias(f"{side}_{c}") for c in
+                                      ("outcome", "iterations", "executed_calls", "tool_names")])
+
+
+def backtest_model(spark: SparkSession, root: str) -> DataFrame:
+    """Every recorded turn beside the same turn with another model's replies, and the first call that changes.
+
+    A turn without replies on one side is ``incomplete`` there. ``changed_at`` is null if both
+    sides executed calls to the same tools in the same order.
+    """
+    t = Tables(spark, root)
+    both = (t.agent_runs.select("run_id", "request_id")
+            .join(_behaviour(t.completions, "run_id", "old"), "run_id", "left")
+            .join(_behaviour(t.model_replies, "request_id", "new"), "request_id", "left"))
+    old, new = (F.coalesce(f"{side}_tool_names", F.array().cast("array<string>")) for side in ("old", "new"))
+    sides = [F.coalesce(f"{side}_{c}", F.lit(absent)).alias(f"{side}_{c}")
+             for c, absent in (("outcome", "incomplete"), ("iterations", 0), ("executed_calls", 0))
+             for side in ("old", "new")]
+    return both.select("run_id", *sides, traces.first_difference(old, new).alias("changed_at"))
+
+
 def run_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     runs = run_classification(t).join(t.agent_runs.select("run_id", "started_at"), "run_id")

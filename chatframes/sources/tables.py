@@ -43,6 +43,7 @@ LOG_SCHEMAS: dict[str, T.StructType] = {
     "tool_responses": _schema(("run_id", _L), ("iteration", _I), ("call_idx", _I),
                               ("tool_call_id", _S), ("mcp_id", _L), ("attempt", _I),
                               ("http_status", _I), ("body", _S), ("error", _S)),
+    "model_replies": _schema(("request_id", _L), ("iteration", _I), ("response_json", _S), ("error", _S)),
 }
 
 SCHEMAS: dict[str, T.StructType] = {**STORE_SCHEMAS, **LOG_SCHEMAS}
@@ -62,7 +63,7 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy, schema-fixed access to the ten tables under one folder.
+    """Lazy, schema-fixed access to the tables under one folder.
 
     ``Tables(spark, root).messages`` reads ``<root>/messages.parquet``. A store
     table that does not exist reads as empty, as the service creates absent

@@ -78,6 +78,16 @@ def test_turns_are_saved_once(spark, sf001, tmp_path):
     assert rows_of(store_jobs.save_replayed_turns(spark, sf001, target)) == rows_of(first)
 
 
+def test_repaired_transcripts_lose_no_row(spark, odd, tmp_path):
+    target, old = str(tmp_path / "store"), rows_of(Tables(spark, odd).messages)
+    first = rows_of(store_jobs.repair_transcripts(spark, odd, target))
+    for _ in range(2):
+        opened = Store(spark, odd, target)
+        removed = opened.saved("removed_messages")
+        assert rows_of(opened.read("messages").unionByName(removed)) == old and not removed.isEmpty()
+        assert rows_of(store_jobs.repair_transcripts(spark, odd, target)) == first
+
+
 def test_faulty_traces_are_set_apart(spark, odd, tmp_path):
     target = str(tmp_path / "store")
     problems = store_jobs.validate_traces(spark, odd, target).collect()

@@ -6,7 +6,7 @@ import pytest
 from chatframes.operators import traces
 from chatframes.plans import trace_jobs
 from chatframes.sources.tables import SCHEMAS
-from tests.brute_force import classify_run
+from tests.brute_force import classify_run, parse_reply
 
 
 def _brute_force_runs(root):
@@ -28,6 +28,38 @@ def test_classify_runs_matches_sequential_rules(spark, data_root, folder):
     assert got == want
 
 
+def _recorded(root, table, key):
+    """A table's replies by iteration, for each key."""
+    replies = {}
+    for k, it, *reply in duckdb.connect().execute(
+            f"SELECT DISTINCT {key}, iteration, response_json, error FROM '{root}/{table}.parquet'").fetchall():
+        replies.setdefault(k, {})[it] = tuple(reply)
+    return replies
+
+
+def _executed(replies, n):
+    """The tools of a turn's first n calls."""
+    parsed = [parse_reply(*replies[i]) for i in sorted(replies) if i > 0]
+    return [name for kind, calls in parsed if kind == "calls" for _, name, _ in calls][:n]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_backtest_matches_sequential_rules(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    recorded, other = _recorded(root, "completions", "run_id"), _recorded(root, "model_replies", "request_id")
+    want = []
+    for run_id, request_id in duckdb.connect().execute(
+            f"SELECT run_id, request_id FROM '{root}/agent_runs.parquet'").fetchall():
+        turns = [recorded.get(run_id, {}), other.get(request_id, {})]
+        old, new = (classify_run(t)[:3] for t in turns)
+        names = [_executed(t, side[2]) for t, side in zip(turns, (old, new))]
+        changed = next((i + 1 for i in range(max(map(len, names))) if names[0][i:i + 1] != names[1][i:i + 1]), None)
+        want.append((run_id, *[x for pair in zip(old, new) for x in pair], changed))
+    got = [tuple(r) for r in trace_jobs.backtest_model(spark, root).collect()]
+    assert len({r[-1] for r in want}) > 2
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
 def _steps(spark, rows):
     """Recorded replies built for the test: (run_id, iteration, response_json, error)."""
     import json
