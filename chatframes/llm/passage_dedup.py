@@ -42,7 +42,9 @@ def remove_copied_passages(docs: DataFrame, length: int = 50, id_col: str = "doc
              .where("first < last"))
     inner = (index.withColumn("first", F.min("doc").over(Window.partitionBy("rank", "whole")))
              .where("first < doc").select("doc", "place"))
-    edges = repeats.windows(distinct, repeats.unsettled(index), "word", length)
+    # a document may hold a block several times; each is open, unless no earlier document can have any of it
+    once = F.when(F.col("doc") == F.col("first"), F.col("place"))
+    edges = repeats.windows(distinct, repeats.unsettled(index, "doc", once), "word", length)
     outer = (edges.withColumn("first", F.min("doc").over(Window.partitionBy("a", "b"))).where("first < doc")
              .select("doc", (F.col("start") * repeats.PLACE).alias("place")))
     factors = inner.unionByName(outer).groupBy("doc").agg(F.collect_list("place").alias("places"))

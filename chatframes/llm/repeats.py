@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatframes.llm.rolling import Rolling, byte_codes, mixed, window_minima, word_codes
@@ -119,15 +119,16 @@ def windows(texts: DataFrame, places: DataFrame, unit: str, length: int) -> Data
             .mapInArrow(run, "doc long, start long, a long, b long"))
 
 
-def unsettled(found: DataFrame) -> DataFrame:
+def unsettled(found: DataFrame, *order: str | Column) -> DataFrame:
     """Blocks whose windows must be looked up one by one.
 
     Where all blocks of a rank cover the same text, that text as a whole is repeated and
-    nothing is open. Otherwise the first block of each text speaks for its copies.
+    nothing is open. Otherwise the first block of each text in the given order speaks for
+    its copies; blocks that share the first place are all looked up.
     """
-    of_text = Window.partitionBy("rank", "whole").orderBy("doc", "place")
+    of_text = Window.partitionBy("rank", "whole").orderBy(*order)
     of_rank = Window.partitionBy("rank")
-    return (found.withColumn("turn", F.row_number().over(of_text))
+    return (found.withColumn("turn", F.rank().over(of_text))
             .withColumn("differ", F.min("whole").over(of_rank) != F.max("whole").over(of_rank))
             .where("differ and turn = 1").select("doc", "place"))
 

@@ -61,7 +61,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, id_col: str = "d
 
     same = Window.partitionBy("rank", "whole")
     whole = found.withColumn("shared", F.count("*").over(same)).where("shared > 1").select("doc", "place")
-    single = repeats.windows(distinct, repeats.unsettled(found), "byte", length)
+    single = repeats.windows(distinct, repeats.unsettled(found, "doc", "place"), "byte", length)
     again = (single.withColumn("shared", F.count("*").over(Window.partitionBy("a", "b"))).where("shared > 1")
              .select("doc", (F.col("start") * repeats.PLACE).alias("place")))
     marks = whole.unionByName(again).groupBy("doc").agg(F.collect_list("place").alias("places"))
