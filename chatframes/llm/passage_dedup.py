@@ -36,18 +36,18 @@ def remove_copied_passages(docs: DataFrame, length: int = 50, id_col: str = "doc
     distinct = repeats.one_of_each(texts)
     holders = Window.partitionBy("rank")
     index = (repeats.blocks(distinct, "word", length, stride, gram=min(3, length - stride), probe=length - stride)
-             .select("doc", "place", "rank", "whole")
+             .select(*repeats.KEY, "place", "rank", "whole")
              .where(F.expr(f"place % {repeats.PLACE} != {repeats.TAIL}"))
              .withColumn("first", F.min("doc").over(holders)).withColumn("last", F.max("doc").over(holders))
              .where("first < last"))
     inner = (index.withColumn("first", F.min("doc").over(Window.partitionBy("rank", "whole")))
-             .where("first < doc").select("doc", "place"))
+             .where("first < doc").select(*repeats.KEY, "place"))
     # a document may hold a block several times; each is open, unless no earlier document can have any of it
-    once = F.when(F.col("doc") == F.col("first"), F.col("place"))
+    once = F.when(F.col("doc") == F.col("first"), F.struct("version", "place"))
     edges = repeats.windows(distinct, repeats.unsettled(index, "doc", once), "word", length)
     outer = (edges.withColumn("first", F.min("doc").over(Window.partitionBy("a", "b"))).where("first < doc")
-             .select("doc", (F.col("start") * repeats.PLACE).alias("place")))
-    factors = inner.unionByName(outer).groupBy("doc").agg(F.collect_list("place").alias("places"))
+             .select(*repeats.KEY, (F.col("start") * repeats.PLACE).alias("place")))
+    factors = inner.unionByName(outer).groupBy(*repeats.KEY).agg(F.collect_list("place").alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,7 +70,7 @@ def remove_copied_passages(docs: DataFrame, length: int = 50, id_col: str = "doc
                  pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
                 ["doc", "n_words", "kept", "spans"])
 
-    return (texts.select("doc", "text", "first").join(factors, "doc", "left")
+    return (texts.select(*repeats.KEY, "text", "first").join(factors, repeats.KEY, "left")
             .mapInArrow(cut, "doc long, n_words long, kept binary, spans array<struct<start: long, end: long>>")
             .select(id_value(F.col("doc")).alias("doc_id"), "n_words", F.col("kept").cast("string").alias("kept"),
                     "spans"))

@@ -19,17 +19,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatframes.llm.rolling import Rolling, byte_codes, mixed, window_minima, word_codes
-from chatframes.llm.storage import id_key
+from chatframes.llm.storage import id_key, stored
 
 #: A block's place is its first window's start times this, plus its number of further windows.
 PLACE = 1024
 #: Stands for the number of further windows where a document has no whole window left.
 TAIL = PLACE - 1
+#: What tells the texts apart: the id, and a number for texts that share one.
+KEY = ["doc", "version"]
+#: Ids are dealt into so many groups to note where some id has several texts.
+_ID_GROUPS = 1 << 16
 
 
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(id_key(F.col(id_col)).alias("doc"),
-                       F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
+    """`doc`, `version` and `text` of each row; equal keys mean equal texts.
+
+    `version` is a hash of the text where an id may have several texts, as null often has.
+    Elsewhere it is 0, which takes next to no room in the tables made from the texts.
+    """
+    texts = docs.select(id_key(F.col(id_col)).alias("doc"),
+                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
+    group = F.pmod(F.hash("doc"), F.lit(_ID_GROUPS))
+    several = stored(texts.select("doc", F.xxhash64("text").alias("hash")).groupBy("doc")
+                     .agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low != high")
+                     .select(group.alias("group")).distinct(), "shared-ids")
+    return (texts.withColumn("group", group)
+            .join(F.broadcast(several.withColumn("several", F.lit(True))), "group", "left")
+            .select("doc", F.when(F.col("several"), F.xxhash64("text")).otherwise(F.lit(0)).alias("version"), "text"))
 
 
 def with_copies(texts: DataFrame) -> DataFrame:
@@ -38,11 +54,11 @@ def with_copies(texts: DataFrame) -> DataFrame:
     Both are null where the text is unique. Later steps look into one document of each
     text, so a text that a third of all documents share costs no more than any other.
     """
-    digests = texts.select("doc", F.unhex(F.md5("text")).alias("digest"))
+    digests = texts.select(*KEY, F.unhex(F.md5("text")).alias("digest"))
     shared = (digests.groupBy("digest").agg(F.min("doc").alias("first"), F.count("*").alias("copies"))
               .where("copies > 1"))
-    known = digests.join(shared, "digest").select("doc", "first", "copies").dropDuplicates(["doc"])
-    return texts.join(known, "doc", "left")
+    known = digests.join(shared, "digest").select(*KEY, "first", "copies").dropDuplicates(KEY)
+    return texts.join(known, KEY, "left")
 
 
 def one_of_each(texts: DataFrame) -> DataFrame:
@@ -59,7 +75,7 @@ def _signed(x: np.ndarray) -> pa.Array:
 
 
 def blocks(texts: DataFrame, unit: str, length: int, stride: int, gram: int, probe: int) -> DataFrame:
-    """One row for each block: `doc`, `nth` in its document, `place`, `rank`, `whole`.
+    """One row for each block: `doc`, `version`, `nth` in its document, `place`, `rank`, `whole`.
 
     `rank` identifies the `probe` units behind the anchor, `whole` all the text that
     the block's windows cover, with the anchor's position in it.
@@ -86,37 +102,39 @@ def blocks(texts: DataFrame, unit: str, length: int, stride: int, gram: int, pro
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs, parts = [], []
-            for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text")):
+            keys, parts = [], []
+            for *key, text in zip(*(batch.column(c).to_pylist() for c in KEY), batch.column("text")):
                 if (found := of_document(text.as_py())) is not None:
                     parts.append(found)
-                    docs.append(np.full(len(found[0]), doc, dtype=np.int64))
+                    keys.append(np.tile(np.array(key, dtype=np.int64)[:, None], len(found[0])))
             if parts:
                 nth, place, rank, whole = map(np.concatenate, zip(*parts))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(docs)), pa.array(nth), pa.array(place), _signed(rank), _signed(whole)],
-                    ["doc", "nth", "place", "rank", "whole"])
+                    [*map(pa.array, np.concatenate(keys, axis=1)), pa.array(nth), pa.array(place), _signed(rank),
+                     _signed(whole)], [*KEY, "nth", "place", "rank", "whole"])
 
-    return texts.select("doc", "text").mapInArrow(run, "doc long, nth long, place long, rank long, whole long")
+    return texts.select(*KEY, "text").mapInArrow(
+        run, "doc long, version long, nth long, place long, rank long, whole long")
 
 
 def windows(texts: DataFrame, places: DataFrame, unit: str, length: int) -> DataFrame:
-    """The single windows of the given blocks: `doc`, `start`, and a 96-bit identity in `a` and `b`."""
+    """The single windows of the given blocks: `doc`, `version`, `start`, and a 96-bit identity in `a` and `b`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text, at in zip(batch.column("doc").to_pylist(), batch.column("text"), batch.column("places")):
+            for *key, text, at in zip(*(batch.column(c).to_pylist() for c in KEY), batch.column("text"),
+                                      batch.column("places")):
                 low, more = np.divmod(np.unique(at.values.to_numpy(zero_copy_only=False)), PLACE)
                 start = np.repeat(low - np.cumsum(more + 1) + more + 1, more + 1) + np.arange((more + 1).sum())
                 a, b = (Rolling(_codes(text.as_py(), unit, lane), lane).spans(start, length) for lane in (0, 1))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(start), doc, dtype=np.int64)), pa.array(start), _signed(a),
+                    [*(pa.array(np.full(len(start), k, dtype=np.int64)) for k in key), pa.array(start), _signed(a),
                      _signed(b >> np.uint64(32))],
-                    ["doc", "start", "a", "b"])
+                    [*KEY, "start", "a", "b"])
 
-    wanted = places.groupBy("doc").agg(F.collect_list("place").alias("places"))
-    return (texts.select("doc", "text").join(wanted, "doc")
-            .mapInArrow(run, "doc long, start long, a long, b long"))
+    wanted = places.groupBy(*KEY).agg(F.collect_list("place").alias("places"))
+    return (texts.select(*KEY, "text").join(wanted, KEY)
+            .mapInArrow(run, "doc long, version long, start long, a long, b long"))
 
 
 def unsettled(found: DataFrame, *order: str | Column) -> DataFrame:
@@ -130,7 +148,7 @@ def unsettled(found: DataFrame, *order: str | Column) -> DataFrame:
     of_rank = Window.partitionBy("rank")
     return (found.withColumn("turn", F.rank().over(of_text))
             .withColumn("differ", F.min("whole").over(of_rank) != F.max("whole").over(of_rank))
-            .where("differ and turn = 1").select("doc", "place"))
+            .where("differ and turn = 1").select(*KEY, "place"))
 
 
 def merged_spans(places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -32,7 +32,7 @@ def doubled(ranks: DataFrame, length: int, stride: int, probe: int) -> DataFrame
     when a further round could look beyond the shortest string that counts.
     """
     ranks, step = _repeated(ranks), 1
-    order = Window.partitionBy("doc").orderBy("nth")
+    order = Window.partitionBy(*repeats.KEY).orderBy("nth")
     while 2 * step * stride + probe <= length:
         ranks = (ranks.withColumn("next", F.lead("rank", step).over(order))
                  .withColumn("last", F.lead("nth", step).over(order))
@@ -60,11 +60,11 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, id_col: str = "d
                     length, stride, probe)
 
     same = Window.partitionBy("rank", "whole")
-    whole = found.withColumn("shared", F.count("*").over(same)).where("shared > 1").select("doc", "place")
-    single = repeats.windows(distinct, repeats.unsettled(found, "doc", "place"), "byte", length)
+    whole = found.withColumn("shared", F.count("*").over(same)).where("shared > 1").select(*repeats.KEY, "place")
+    single = repeats.windows(distinct, repeats.unsettled(found, *repeats.KEY, "place"), "byte", length)
     again = (single.withColumn("shared", F.count("*").over(Window.partitionBy("a", "b"))).where("shared > 1")
-             .select("doc", (F.col("start") * repeats.PLACE).alias("place")))
-    marks = whole.unionByName(again).groupBy("doc").agg(F.collect_list("place").alias("places"))
+             .select(*repeats.KEY, (F.col("start") * repeats.PLACE).alias("place")))
+    marks = whole.unionByName(again).groupBy(*repeats.KEY).agg(F.collect_list("place").alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,6 +86,6 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, id_col: str = "d
                  pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
                 ["doc", "kept", "spans"])
 
-    return (texts.select("doc", "text", "copies").join(marks, "doc", "left")
+    return (texts.select(*repeats.KEY, "text", "copies").join(marks, repeats.KEY, "left")
             .mapInArrow(cut, "doc long, kept binary, spans array<struct<start: long, end: long>>")
             .select(id_value(F.col("doc")).alias("doc_id"), "kept", "spans"))
