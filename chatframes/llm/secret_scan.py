@@ -13,7 +13,8 @@ import base64
 import binascii
 import re
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -29,6 +30,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
 _PERCENT = re.compile(r"[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
+_BYTES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPES = re.compile(r"[^\s\\]*(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[^\s\\]*)+")
 _ESCAPE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
@@ -46,10 +48,52 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+class _Layer:
+    """What the stretch from `start` to `end` of another layer, or of the text itself, decodes to.
+
+    `kept` lists what stands there unencoded: start and end in `text`, and start in the other layer.
+    """
+
+    def __init__(self, text: str, start: int, end: int, kept: list[tuple[int, int, int]] | None = None):
+        self.text, self.start, self.end, self.kept = text, start, end, kept or []
+        self.outer: _Layer | None = None
+
+    def within(self, outer: _Layer) -> _Layer:
+        self.outer = outer
+        self.place = outer.place_of(self.start, self.end)
+        return self
+
+    def place_of(self, start: int, end: int) -> tuple[int, int]:
+        """The stretch of the original text to report for these characters."""
+        return self.place if self.outer else (self.start, self.end)
+
+    def source_of(self, start: int, end: int) -> tuple[int, int] | None:
+        """Where these characters stand in the original text, or None if any of them is encoded there."""
+        layer = self
+        while layer:
+            i = bisect_right(layer.kept, start, key=lambda piece: piece[0]) - 1
+            if i < 0 or end > layer.kept[i][1]:
+                return None
+            shift = layer.kept[i][2] - layer.kept[i][0]
+            start, end, layer = start + shift, end + shift, layer.outer
+        return start, end
+
+
 def _character(m: re.Match) -> str:
     return chr(int(m[1] or m[2], 16))
 
 
+def _decoded(stretch: re.Match, codes: re.Pattern, decode: Callable[[re.Match], str]) -> _Layer:
+    out, kept, length, done = [], [], 0, stretch.start()
+    for m in codes.finditer(stretch.string, *stretch.span()):
+        plain, new = stretch.string[done:m.start()], decode(m)
+        kept.append((length, length + len(plain), done))
+        out += [plain, new]
+        length, done = length + len(plain) + len(new), m.end()
+    plain = stretch.string[done:stretch.end()]
+    return _Layer("".join([*out, plain]), *stretch.span(), [*kept, (length, length + len(plain), done)])
+
+
 def _inflated(data: bytes) -> bytes:
     if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
         try:
@@ -69,33 +113,37 @@ def _unpacked(encoded: str) -> str | None:
     return text if all(c.isprintable() or c in "\t\r\n" for c in text) else None
 
 
-def _layers(text: str) -> Iterator[tuple[int, int, str]]:
+def _layers(text: str) -> Iterator[_Layer]:
     """The stretches of a text that decode, with what they decode to."""
     if "%" in text:
-        yield from ((m.start(), m.end(), unquote(m[0])) for m in _PERCENT.finditer(text))
+        yield from (_decoded(m, _BYTES, lambda code: unquote(code[0])) for m in _PERCENT.finditer(text))
     if "\\" in text:
-        yield from ((m.start(), m.end(), _ESCAPE.sub(_character, m[0])) for m in _ESCAPES.finditer(text))
+        yield from (_decoded(m, _ESCAPE, _character) for m in _ESCAPES.finditer(text))
     for m in _BASE64.finditer(text):
         if (inner := _unpacked(m[0])) is not None:
-            yield m.start(), m.end(), inner
+            yield _Layer(inner, *m.span())
 
 
 def all_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """The base spans, and those together with what encoded layers add.
 
-    A layer adds a span unless the same secret stands unencoded within that stretch.
+    A layer adds a span unless the secret is one of the base spans, passed on unencoded.
     """
     base = base_spans(text)
-    spans, seen = set(base), {text}
-    work = [(start, end, inner) for start, end, inner in _layers(text)]
+    spans, known, seen = set(base), set(base), set()
+    work = list(_layers(text))
     while work:
-        start, end, layer = work.pop()
-        if (start, layer) in seen:
+        layer = work.pop()
+        state = (layer.place_of(0, len(layer.text)), layer.text)
+        if state in seen:
             continue
-        seen.add((start, layer))
-        plain = {text[a:b] for a, _, b in base if start < b and a < end} if base else ()
-        spans.update((start, kind, end) for a, kind, b in base_spans(layer) if layer[a:b] not in plain)
-        work += [(start, end, inner) for _, _, inner in _layers(layer)]
+        seen.add(state)
+        for a, kind, b in base_spans(layer.text):
+            source = layer.source_of(a, b) if known else None
+            if source is None or (source[0], kind, source[1]) not in known:
+                start, end = layer.place_of(a, b)
+                spans.add((start, kind, end))
+        work += [inner.within(layer) for inner in _layers(layer.text)]
     return base, sorted(spans)
 
 
