@@ -33,6 +33,7 @@ _PERCENT = re.compile(r"[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
 _BYTES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPES = re.compile(r"[^\s\\]*(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[^\s\\]*)+")
 _ESCAPE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
+_PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 
 
@@ -94,23 +95,49 @@ def _decoded(stretch: re.Match, codes: re.Pattern, decode: Callable[[re.Match],
     return _Layer("".join([*out, plain]), *stretch.span(), [*kept, (length, length + len(plain), done)])
 
 
-def _inflated(data: bytes) -> bytes:
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+def _inflated(data: memoryview) -> tuple[bytes, int, bool]:
+    """What gzip or zlib data at the start holds, as far as it is sound, how many bytes it takes, and if it is whole."""
+    stream = zlib.decompressobj(zlib.MAX_WBITS | 32)
+    try:
+        return stream.decompress(data), len(data) - len(stream.unused_data), stream.eof
+    except zlib.error:
+        stream, out = zlib.decompressobj(zlib.MAX_WBITS | 32), []
+    for i in range(len(data)):
         try:
-            return zlib.decompress(data, wbits=zlib.MAX_WBITS | 32)
+            out.append(stream.decompress(data[i:i + 1]))
         except zlib.error:
-            pass
-    return data
+            return b"".join(out), i + 1, False
+    return b"".join(out), len(data), False
+
 
+def _contents(data: bytes) -> Iterator[tuple[int, int, str]]:
+    """The data and all that is compressed in it, at any depth, as text, with start and end in the data.
 
-def _unpacked(encoded: str) -> str | None:
-    """The text inside a base64 string, or None where there is none."""
+    Each byte becomes one character: secrets are ASCII, so what is around them may be of any encoding or none.
+    """
+    work, seen = [(0, len(data), data)], set()
+    while work:
+        start, end, part = work.pop()
+        if part in seen:
+            continue
+        seen.add(part)
+        yield start, end, part.decode("latin-1")
+        at = 0
+        while m := _PACKED.search(part, at):
+            inner, length, whole = _inflated(memoryview(part)[m.start():])
+            at = m.start() + (length if whole else 1)
+            if inner:
+                work.append((m.start(), m.start() + length, inner) if part is data else (start, end, inner))
+
+
+def _unpacked(encoded: str) -> Iterator[str]:
+    """The texts inside a base64 string."""
     body = encoded.rstrip("=").translate({ord("-"): "+", ord("_"): "/"})
     try:
-        text = _inflated(base64.b64decode(body + "=" * (-len(body) % 4))).decode()
-    except (binascii.Error, UnicodeDecodeError):
-        return None
-    return text if all(c.isprintable() or c in "\t\r\n" for c in text) else None
+        data = base64.b64decode(body + "=" * (-len(body) % 4))
+    except binascii.Error:
+        return
+    yield from (text for _, _, text in _contents(data))
 
 
 def _layers(text: str) -> Iterator[_Layer]:
@@ -120,8 +147,7 @@ def _layers(text: str) -> Iterator[_Layer]:
     if "\\" in text:
         yield from (_decoded(m, _ESCAPE, _character) for m in _ESCAPES.finditer(text))
     for m in _BASE64.finditer(text):
-        if (inner := _unpacked(m[0])) is not None:
-            yield _Layer(inner, *m.span())
+        yield from (_Layer(inner, *m.span()) for inner in _unpacked(m[0]))
 
 
 def all_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
