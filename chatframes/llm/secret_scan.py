@@ -4,17 +4,18 @@ A worklist holds the layers of a text still to be read. Each layer is scanned, a
 stretch of it that decodes (percent signs, Unicode escapes, base64, and gzip or zlib data
 inside base64) joins the list as a layer of its own. Layers already seen don't return, so
 the work ends also where decoding runs in circles. A secret found inside an encoded stretch
-is reported at that stretch's place in the original text.
+is reported at that stretch's place in the original text; of base64 wrapped into lines, at
+the lines that hold it.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -34,7 +35,10 @@ _BYTES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPES = re.compile(r"[^\s\\]*(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[^\s\\]*)+")
 _ESCAPE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 _PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_LINE = re.compile(r"([A-Za-z0-9+/_-]+)={0,2}")
+#: A long run of base64 letters, with the runs that line breaks alone part from it.
+_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]++[ \t]*\r?\n[ \t]*)?[A-Za-z0-9+/_-]{16,}+"
+                     r"(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]++)*+={0,2}")
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
@@ -53,10 +57,12 @@ class _Layer:
     """What the stretch from `start` to `end` of another layer, or of the text itself, decodes to.
 
     `kept` lists what stands there unencoded: start and end in `text`, and start in the other layer.
+    `lines` finds the part of a wrapped stretch that holds some of the characters.
     """
 
-    def __init__(self, text: str, start: int, end: int, kept: list[tuple[int, int, int]] | None = None):
-        self.text, self.start, self.end, self.kept = text, start, end, kept or []
+    def __init__(self, text: str, start: int, end: int, kept: list[tuple[int, int, int]] | None = None,
+                 lines: Callable[[int, int], tuple[int, int]] | None = None):
+        self.text, self.start, self.end, self.kept, self.lines = text, start, end, kept or [], lines
         self.outer: _Layer | None = None
 
     def within(self, outer: _Layer) -> _Layer:
@@ -66,7 +72,9 @@ class _Layer:
 
     def place_of(self, start: int, end: int) -> tuple[int, int]:
         """The stretch of the original text to report for these characters."""
-        return self.place if self.outer else (self.start, self.end)
+        if self.outer:
+            return self.place
+        return self.lines(start, end) if self.lines else (self.start, self.end)
 
     def source_of(self, start: int, end: int) -> tuple[int, int] | None:
         """Where these characters stand in the original text, or None if any of them is encoded there."""
@@ -130,14 +138,26 @@ def _contents(data: bytes) -> Iterator[tuple[int, int, str]]:
                 work.append((m.start(), m.start() + length, inner) if part is data else (start, end, inner))
 
 
-def _unpacked(encoded: str) -> Iterator[str]:
-    """The texts inside a base64 string."""
-    body = encoded.rstrip("=").translate({ord("-"): "+", ord("_"): "/"})
-    try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4))
-    except binascii.Error:
-        return
-    yield from (text for _, _, text in _contents(data))
+def _unpacked(lines: list[re.Match]) -> Iterator[_Layer]:
+    """The texts inside a base64 string that is wrapped into these lines.
+
+    It may begin at any letter, as after a path or a hyphen. Four letters make three bytes, so
+    four ways to read the lines cover all beginnings; what comes before turns into noise.
+    """
+    letters = "".join(m[1] for m in lines).translate({ord("-"): "+", ord("_"): "/"})
+    ends = list(accumulate(len(m[1]) for m in lines))
+    for skipped in range(4):
+        body = letters[skipped:]
+        body = body[:len(body) - (len(body) % 4 == 1)]
+
+        def place(start: int, end: int, skipped: int = skipped) -> tuple[int, int]:
+            first = bisect_right(ends, skipped + start * 4 // 3)
+            last = bisect_left(ends, min(ends[-1], skipped - (-end * 4 // 3)))
+            return lines[min(first, last)].start(), lines[last].end()
+
+        # the data itself comes first; only there do characters have lines of their own
+        for n, (start, end, text) in enumerate(_contents(base64.b64decode(body + "=" * (-len(body) % 4)))):
+            yield _Layer(text, *place(start, end), lines=None if n else place)
 
 
 def _layers(text: str) -> Iterator[_Layer]:
@@ -147,7 +167,12 @@ def _layers(text: str) -> Iterator[_Layer]:
     if "\\" in text:
         yield from (_decoded(m, _ESCAPE, _character) for m in _ESCAPES.finditer(text))
     for m in _BASE64.finditer(text):
-        yield from (_Layer(inner, *m.span()) for inner in _unpacked(m[0]))
+        lines = list(_LINE.finditer(text, *m.span()))
+        yield from _unpacked(lines)
+        if len(lines) > 1:  # a line may also end a string of its own
+            for line in lines:
+                if len(line[1]) >= 16:
+                    yield from _unpacked([line])
 
 
 def all_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
