@@ -137,9 +137,12 @@ def validate_traces(runs: DataFrame, requests: DataFrame, completions: DataFrame
 
 def quarantine_traces(runs: DataFrame, completions: DataFrame, tool_responses: DataFrame,
                       problems: DataFrame) -> dict[str, DataFrame]:
-    """Each table without the rows that :func:`validate_traces` found fault with, and these rows apart."""
+    """Each table without the rows that :func:`validate_traces` found fault with, and these rows apart.
+
+    Of a reply logged more than once, one copy stays, so that its run can still be replayed.
+    """
     tables = {"agent_runs": (runs, ["run_id"], ["run_without_request", "run_without_replies"]),
-              "completions": (completions, ["run_id", "iteration"], ["reply_without_run", "reply_repeated"]),
+              "completions": (completions, ["run_id", "iteration"], ["reply_without_run"]),
               "tool_responses": (tool_responses, ["run_id", "iteration", "call_idx"], ["attempt_without_call"])}
     parts = {}
     for name, (table, key, kinds) in tables.items():
@@ -147,4 +150,10 @@ def quarantine_traces(runs: DataFrame, completions: DataFrame, tool_responses: D
         same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"__{c}")) for c in key))
         parts[name] = table.join(faulty, same, "left_anti")
         parts[f"{name}_quarantined"] = table.join(faulty, same, "left_semi")
+    # rows that tie in this order are equal, so both tables agree on which copy stays
+    copy = F.row_number().over(Window.partitionBy("run_id", "iteration").orderBy(*completions.columns))
+    numbered = parts["completions"].withColumn("__copy", copy)
+    parts["completions"] = numbered.filter("__copy = 1").drop("__copy")
+    parts["completions_quarantined"] = parts["completions_quarantined"].unionByName(
+        numbered.filter("__copy > 1").drop("__copy"))
     return parts

@@ -100,3 +100,7 @@ def test_faulty_traces_are_set_apart(spark, odd, tmp_path):
         assert rows_of(clean.unionByName(faulty)) == rows_of(Tables(spark, odd).get(name))
         named = {tuple(p[c] for c in key) for p in problems if p.problem in kinds}
         assert {tuple(r) for r in faulty.select(*key).collect()} == named
+    runs = {r.run_id for r in Tables(spark, odd).agent_runs.collect()}
+    repeated = {(p.run_id, p.iteration) for p in problems if p.problem == "reply_repeated" and p.run_id in runs}
+    kept = [tuple(r) for r in opened.saved("completions").select("run_id", "iteration").collect()]
+    assert repeated and repeated <= set(kept) and len(kept) == len(set(kept))
