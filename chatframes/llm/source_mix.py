@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatframes.llm.storage import stored
@@ -71,6 +71,12 @@ def _tilts(sources: DataFrame, histogram: DataFrame, most: float) -> DataFrame:
     return tilts
 
 
+def _row(id_col: str, source_col: str, text_col: str) -> Column:
+    """What tells rows apart, also where ids are null or repeated: a digest of id, source and text."""
+    parts = F.struct(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.col(text_col).alias("text"))
+    return F.unhex(F.md5(F.to_json(parts)))
+
+
 def mix_sources(docs: DataFrame, share: float = 1.5, weights: Sequence[float] = (5, 2, 1), most: int = 2,
                 id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
     """How often to take each document, so that sources reach target sizes.
@@ -85,9 +91,16 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: Sequence[float] =
     more than a small document. Repeated rows count each on their own, ids may be null, an empty
     table gives an empty result, and other columns are ignored. Reruns agree.
     """
+    return _decided(docs, share, weights, most, id_col, source_col, text_col).drop("row")
+
+
+def _decided(docs: DataFrame, share: float, weights: Sequence[float], most: int, id_col: str, source_col: str,
+             text_col: str) -> DataFrame:
+    """The columns of `mix_sources`, and `row` to find the row of `docs` by."""
     sizes = stored(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"),
                                F.coalesce(F.regexp_count(text_col, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
-                               .cast("long").alias("size")), "document-sizes")
+                               .cast("long").alias("size"), _row(id_col, source_col, text_col).alias("row")),
+                   "document-sizes")
     histogram = materialize(sizes.groupBy(F.col("source").alias("key"), "size").agg(F.count("*").alias("n")))
     sources = histogram.groupBy(F.col("key").alias("source")).agg(
         F.sum("n").alias("documents"), F.sum(F.col("n") * F.col("size")).alias("source_size"))
@@ -97,10 +110,10 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: Sequence[float] =
         most / (1 + F.exp(-F.col("tilt") * F.col("size") / F.col("unit"))))
     group = F.pmod(F.xxhash64("doc_id", "size"), F.ceil(F.col("documents") / _GROUP))
     rated = (sizes.join(tilts.withColumnRenamed("source", "key"), F.col("source").eqNullSafe(F.col("key")))
-             .select("doc_id", "source", "size", "source_size", "target", rate.alias("rate"), group.alias("part")))
+             .select("doc_id", "row", "source", "size", "source_size", "target", rate.alias("rate"), group.alias("part")))
 
     def rounded(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["size", "doc_id"], ascending=False)
+        part = part.sort_values(["size", "doc_id", "row"], ascending=False)
         copies, left = [], 0.0
         for size, r in zip(part["size"].tolist(), part["rate"].tolist()):
             left += size * r
@@ -108,19 +121,20 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: Sequence[float] =
             left -= n * size
             copies.append(n)
         return part.assign(copies=copies, taken=part["size"] * copies)[
-            ["doc_id", "size", "source_size", "target", "copies", "taken"]]
+            ["doc_id", "size", "source_size", "target", "copies", "taken", "row"]]
 
     kind = sizes.schema["doc_id"].dataType.simpleString()
     return rated.groupBy("source", "part").applyInPandas(
-        rounded, f"doc_id {kind}, size long, source_size long, target double, copies int, taken long")
-
-
-def take_mix(docs: DataFrame, id_col: str = "doc_id", **how) -> DataFrame:
-    """The mix itself: each row of `docs` as often as `mix_sources` takes it, with the same columns.
-
-    Rows that repeat an id, or have none, share one decision.
-    """
-    copies = (mix_sources(docs, id_col=id_col, **how).select(F.col("doc_id").alias("_id"), F.col("copies").alias("_n"))
-              .dropDuplicates(["_id"]))
-    return (docs.join(copies, docs[id_col].eqNullSafe(copies["_id"]))
-            .withColumn("_n", F.explode(F.array_repeat(F.lit(0), F.col("_n")))).select(*(docs[c] for c in docs.columns)))
+        rounded, f"doc_id {kind}, size long, source_size long, target double, copies int, taken long, row binary")
+
+
+def take_mix(docs: DataFrame, share: float = 1.5, weights: Sequence[float] = (5, 2, 1), most: int = 2,
+             id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
+    """The mix itself: each row of `docs` as often as `mix_sources` takes it, with the same columns."""
+    copies = (_decided(docs, share, weights, most, id_col, source_col, text_col)
+              .groupBy(F.col("row").alias("_row")).agg(F.sort_array(F.collect_list("copies")).alias("_copies")))
+    # rows alike in id, source and text share out their decisions
+    turn = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
+    return (docs.withColumn("_row", _row(id_col, source_col, text_col)).join(copies, "_row").withColumn("_turn", turn)
+            .withColumn("_n", F.explode(F.array_repeat(F.lit(0), F.element_at("_copies", F.col("_turn")))))
+            .select(*docs.columns))
