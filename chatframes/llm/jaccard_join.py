@@ -98,12 +98,13 @@ def _documents(texts: DataFrame, n: int) -> DataFrame:
             again = counts > 1
             some, none = again.sum(), len(sets)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(batch.column("doc").to_pylist() + [None] * some, pa.int64()),
+                [*(pa.array(batch.column(c).to_pylist() + [None] * some, pa.int64()) for c in ("doc", "hash")),
                  pa.array([*map(len, sets)] + [None] * some, pa.int64()), pa.array(ids + [None] * some, pa.int64()),
                  pa.array([None] * none + grams[again].view(np.int64).tolist(), pa.int64()),
-                 pa.array([None] * none + counts[again].tolist(), pa.int64())], ["doc", "size", "set", "gram", "n"])
+                 pa.array([None] * none + counts[again].tolist(), pa.int64())],
+                ["doc", "hash", "size", "set", "gram", "n"])
 
-    return texts.mapInArrow(run, "doc long, size long, set long, gram long, n long")
+    return texts.mapInArrow(run, "doc long, hash long, size long, set long, gram long, n long")
 
 
 def _prefixes(texts: DataFrame, n: int, percent: int, order) -> DataFrame:
@@ -214,8 +215,19 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str =
     other equal documents, a null id counts as the smallest, an empty table gives an empty result,
     and other columns are ignored.
     """
+    return (_grouped(docs, n, percent, id_col, text_col)
+            .select(id_value(F.col("doc")).alias("doc_id"), F.col("size").alias("n_shingles"),
+                    id_value(F.col("least.doc")).alias("component_id")))
+
+
+def _hash(text_col: str) -> Column:
+    return F.xxhash64(F.coalesce(F.col(text_col), F.lit("")).cast("binary"))
+
+
+def _grouped(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """`doc`, `hash` (of the text) and `size` of each row, and `least`: the smallest `doc` and `hash` of its group."""
     spark = docs.sparkSession
-    texts = docs.select(id_key(F.col(id_col)).alias("doc"),
+    texts = docs.select(id_key(F.col(id_col)).alias("doc"), _hash(text_col).alias("hash"),
                         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     first = stored(_documents(texts, n), "document-sets")
     frequent = (first.where("gram is not null").groupBy("gram").agg(F.sum("n").alias("n")).where("n >= 4")
@@ -271,23 +283,23 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str =
     more = _links(stored(likely, "further-pairs"), texts, n, percent, order)
     labels = component_labels(links.unionByName(more))
 
-    documents = first.where("size is not null").select("doc", "size", "set")
+    documents = first.where("size is not null").select("doc", "hash", "size", "set")
     members = documents.where("set is not null").join(labels, F.col("set") == F.col("node"), "left")
     members = members.withColumn("group", F.coalesce("label", "set"))
-    least = members.groupBy("group").agg(F.min("doc").alias("component"))
-    return (members.join(least, "group").select("doc", "size", "component")
-            .unionByName(documents.where("set is null").select("doc", "size", F.col("doc").alias("component")))
-            .select(id_value(F.col("doc")).alias("doc_id"), F.col("size").alias("n_shingles"),
-                    id_value(F.col("component")).alias("component_id")))
+    row = F.struct("doc", "hash")
+    least = members.groupBy("group").agg(F.min(row).alias("least"))
+    return (members.join(least, "group").select("doc", "hash", "size", "least")
+            .unionByName(documents.where("set is null").select("doc", "hash", "size", row.alias("least"))))
 
 
 def keep_one_of_each(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """The document with the smallest id of each group, with all its columns.
 
-    Rows that share both id and text count as one.
+    Rows that share both id and text count as one. Of different texts with the smallest id, one stays.
     """
-    groups = group_similar(docs, n, percent, id_col, text_col)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(id_key(F.col("doc_id")).alias("_key"))
-    return (docs.withColumn("_key", id_key(F.col(id_col))).join(kept.distinct(), "_key", "left_semi")
-            .dropDuplicates(["_key", text_col]).drop("_key"))
+    kept = (_grouped(docs, n, percent, id_col, text_col).select(F.col("least.doc").alias("_key"),
+                                                                F.col("least.hash").alias("_hash")).distinct())
+    return (docs.withColumn("_key", id_key(F.col(id_col))).withColumn("_hash", _hash(text_col))
+            .join(kept, ["_key", "_hash"], "left_semi").dropDuplicates(["_key", text_col]).drop("_key", "_hash")
+            .select(*docs.columns))
