@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatframes.session import materialize
+
 # Default slice width for id-ordered ranks: ids per bucket.
 ID_BUCKET = 1 << 20
 # Default slice width for time-ordered ranks: one day, in microseconds.
@@ -58,3 +60,19 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket
     return (ranked.join(offsets.select(*cols), [*keys, b], "inner")
             .withColumn(out, (F.col("__off") + F.col("__r") - 1 + base).cast("int"))
             .drop(b, "__off", "__r"))
+
+
+def number_rows(df: DataFrame, order: Sequence[str | Column], out: str, base: int = 1) -> DataFrame:
+    """Add ``out``, each row's number in the table sorted by ``order``, starting at ``base``.
+
+    Spark sorts by ranges that it samples from the rows, so however the values lie, each task
+    gets its share. A row's number is its place in its range plus the sizes of the ranges before.
+    """
+    placed = materialize(df.sort(*order).withColumn("__place", F.monotonically_increasing_id()))
+    part = F.shiftright("__place", 33)
+    sizes = placed.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
+    before = F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("__part", F.coalesce(before, F.lit(0)).alias("__before"))  # one row for each task
+    return (placed.withColumn("__part", part).join(F.broadcast(offsets), "__part")
+            .withColumn(out, F.col("__before") + F.col("__place").bitwiseAND((1 << 33) - 1) + base)
+            .drop("__part", "__place", "__before"))
