@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatframes.llm import (bpe_trie, jaccard_join, nearest_vectors, passage_dedup, quality_ranking, secret_scan, source_mix,
-                            suffix_dedup, top_products, unigram_trie)
+from chatframes.llm import (bpe_trie, importance_sampling, jaccard_join, line_dedup, nearest_vectors, passage_dedup,
+                            quality_ranking, secret_scan, source_mix, suffix_dedup, top_products, unigram_trie)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -86,3 +86,14 @@ def copied_passages(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each document's number of shingles and its group of near copies."""
     return jaccard_join.group_similar(_table(spark, root, "documents"), n=5, percent=75)
+
+
+def common_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document once lines of 40 characters that five documents hold are dropped."""
+    cut = line_dedup.drop_common_lines(_table(spark, root, "documents"), min_docs=5, min_chars=40)
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark's texts."""
+    return importance_sampling.draw_like_target(_table(spark, root, "documents"), _table(spark, root, "benchmark"), percent=10)
