@@ -94,7 +94,9 @@ def divide(args, divide_by_zero: str = DEFAULT_DIVIDE_BY_ZERO) -> tuple[bool, st
         return True, None
 
 
-def _evaluate(tool_name, arguments, divide_by_zero):
+def evaluate(tool_name: str | None, arguments: str | None,
+             divide_by_zero: str = DEFAULT_DIVIDE_BY_ZERO) -> tuple[bool, bool, str | None]:
+    """args_ok, failed and result of one call; see :func:`evaluate_call`."""
     args = strict_loads(arguments)
     ok = args is not _BAD
     if tool_name == "multiply_by_two":
@@ -118,7 +120,7 @@ def evaluate_call(tool_name: Column, arguments: Column,
     @pandas_udf("args_ok boolean, failed boolean, result string")
     def _udf(names: pd.Series, texts: pd.Series) -> pd.DataFrame:
         allow_long_integers()
-        rows = [_evaluate(n, t, divide_by_zero) for n, t in zip(names, texts)]
+        rows = [evaluate(n, t, divide_by_zero) for n, t in zip(names, texts)]
         rows = [(ok, failed, storable(result)) for ok, failed, result in rows]
         return pd.DataFrame(rows, columns=["args_ok", "failed", "result"])
 

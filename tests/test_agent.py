@@ -1,107 +1,174 @@
+"""The agent loop with models and tool servers made up for the tests; nothing here opens a port."""
+
 import json
+import sys
+from datetime import datetime, timedelta
 
-from pyspark.sql import functions as F
+import pytest
+from pyspark import cloudpickle
+from pyspark.errors import PySparkException
 
 from chatframes.operators import agent
+from chatframes.operators.access import R_MESSAGES
+from chatframes.plans import remote_jobs
+from chatframes.plans.access_jobs import AUTH_TOKEN
+from chatframes.sources.sinks import Store
+from chatframes.sources.tables import SCHEMAS, table_path
 
+TURNS = ("request_id bigint, chat_id string, ts timestamp_ntz, message string, model_uri string, base_url string, "
+         "api_key string, folder_id string")
+SERVERS = "chat_id string, servers array<struct<mcp_id:bigint,url:string,token:string,tools:array<string>>>"
+T0 = datetime(2026, 1, 1, 9)
 
-def _turns(spark, chat_ids):
-    rows = [(i, c, "https://model.invalid/v1", "key-made-up-for-test", None, "m",
-             [("system", "sys", None, None), ("user", "Double the ten apples in my basket.", None, None)])
-            for i, c in enumerate(chat_ids, start=1)]
-    schema = (f"request_id bigint, chat_id string, endpoint string, api_key string, folder_header string, "
-              f"model_uri string, messages array<{agent.MESSAGE}>")
-    return spark.createDataFrame(rows, schema)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])  # the workers can't import this file
 
 
-def test_tool_call_then_answer(spark):
-    def _reply(content=None, calls=None):
-        msg = {"role": "assistant", "content": content,
-               "tool_calls": [{"id": f"call-{i}", "type": "function", "function": {"name": n, "arguments": a}}
-                              for i, (n, a) in enumerate(calls or [])] or None}
-        return json.dumps({"choices": [{"message": msg}]})
+def _reply(content=None, calls=()):
+    return 200, json.dumps({"choices": [{"message": {
+        "role": "assistant", "content": content,
+        "tool_calls": [{"id": f"call-{i}", "type": "function", "function": {"name": n, "arguments": a}}
+                       for i, (n, a) in enumerate(calls)] or None}}]})
+
 
+def _run(spark, messages_by_chat, transport, **options):
+    turns = spark.createDataFrame([(i, c, T0, m, "m", "https://model.invalid/v1", "made-up-key", None)
+                                   for i, (c, m) in enumerate(messages_by_chat, start=1)], TURNS)
+    return agent.run_turns(turns, spark.createDataFrame([], SCHEMAS["messages"]),
+                           spark.createDataFrame([], "chat_id string, pos int, tool_json string"),
+                           spark.createDataFrame([], SERVERS), transport, **options)
+
+
+def test_tool_call_then_answer(spark):
     def transport(method, url, headers, body, timeout):
-        # An in-process model made up for the test: multiply once, then answer with the tool result.
-        if "model.invalid" not in url:
-            raise ConnectionError("no such server")
+        # multiplies once, then answers with the tool's result
         last = json.loads(body)["messages"][-1]
         if last["role"] == "user":
-            return 200, _reply(calls=[("multiply_by_two", '{"number": 10}')])
-        return 200, _reply(content=f"The answer is {last['content']}")
+            return _reply(calls=[("multiply_by_two", '{"number": 10}')])
+        return _reply(f"The answer is {last['content']}")
 
-    empty_tools = spark.createDataFrame([], "chat_id string, pos int, tool_json string")
-    servers = spark.createDataFrame([], "chat_id string, mcp_id bigint, url string, token string")
-    res = agent.run_turns(_turns(spark, ["c1"]), empty_tools, servers, transport)
-    r = res.collect()[0]
+    r = _run(spark, [("c1", "Double the ten apples in my basket.")], transport).collect()[0]
     assert (r.outcome, r.iterations, r.executed_calls, r.answer) == ("answered", 2, 1, "The answer is 20")
-    saved = agent.saved_rows(res).orderBy("pos").collect()
-    assert [(s.role, s.content) for s in saved] == [
-        ("system", "sys"), ("user", "Double the ten apples in my basket."), ("assistant", None), ("tool", "20"),
+    assert [(m.role, m.content) for m in r.added] == [
+        ("user", "Double the ten apples in my basket."), ("assistant", None), ("tool", "20"),
         ("assistant", "The answer is 20")]
 
 
 def test_loop_and_failure(spark):
-    def _reply(content=None, calls=None):
-        msg = {"role": "assistant", "content": content,
-               "tool_calls": [{"id": f"call-{i}", "type": "function", "function": {"name": n, "arguments": a}}
-                              for i, (n, a) in enumerate(calls or [])] or None}
-        return json.dumps({"choices": [{"message": msg}]})
-
     def transport(method, url, headers, body, timeout):
-        # A model made up for the test that keeps calling one tool; chat c2's endpoint fails.
-        msgs = json.loads(body)["messages"]
-        if any(m.get("content") == "boom" for m in msgs):
+        # keeps calling one tool; one chat's endpoint fails, another's replies can't be read
+        said = json.loads(body)["messages"][1]["content"]
+        if said == "boom":
             raise TimeoutError("endpoint down")
-        return 200, _reply(calls=[("divide", '{"a": 1, "b": 4}'), ("divide", '{"a": 2, "b": 4}')])
-
-    turns = _turns(spark, ["c1", "c2"]).withColumn(
-        "messages", F.when(F.col("chat_id") == "c2", F.array_union("messages", F.array(F.struct(
-            F.lit("user").alias("role"), F.lit("boom").alias("content"), F.lit(None).cast("string").alias("tool_call_id"),
-            F.lit(None).cast(f"array<{agent.CALL}>").alias("tool_calls"))))).otherwise(F.col("messages")))
-    empty_tools = spark.createDataFrame([], "chat_id string, pos int, tool_json string")
-    servers = spark.createDataFrame([], "chat_id string, mcp_id bigint, url string, token string")
-    got = {r.chat_id: (r.outcome, r.iterations, r.executed_calls, r.answer)
-           for r in agent.run_turns(turns, empty_tools, servers, transport).collect()}
-    assert got == {"c1": ("loop", 2, 2, "ERROR: tool loop detected"), "c2": ("failed", 1, 0, None)}
-
-
-def test_send_messages_runs_turns_in_order(spark, tmp_path):
-    from datetime import datetime
-
-    from chatframes.plans import remote_jobs
-    from chatframes.plans.access_jobs import AUTH_TOKEN
-    from chatframes.sources.tables import SCHEMAS, table_path
-
-    # A tiny made-up store and request log for the test: chat c1 gets two turns, chat c2 one,
-    # and one request carries a wrong service key.
-    t0, t1, t2 = datetime(2026, 1, 1, 9), datetime(2026, 1, 1, 10), datetime(2026, 1, 1, 11)
-    send = "/chats/{chat_id}/messages"
-    rows = {
-        "llm_configs": [(1, "u1", "cfg", "https://model.invalid/v1", "key-made-up-for-test", "m", None)],
-        "chats": [("c1", "u1", t0), ("c2", "u1", t0)],
-        "messages": [(1, "c1", "user", "earlier", None, t0), (2, "c1", "assistant", "ok", None, t0)],
-        "api_requests": [(1, t1, "POST", send, "c1", None, AUTH_TOKEN, "u1", '{"message": "first"}'),
-                         (2, t2, "POST", send, "c1", None, AUTH_TOKEN, "u1", '{"message": "second"}'),
-                         (3, t1, "POST", send, "c2", None, AUTH_TOKEN, "u1", '{"message": "hello"}'),
-                         (4, t1, "POST", send, "c2", None, "wrong-key", "u1", '{"message": "no"}')],
-    }
-    root = str(tmp_path)
+        if said == "junk":
+            return 200, '{"choices": []}'
+        if said == "ask":
+            return _reply(calls=[("divide", '{"a": 1, "b": 4}'), ("find", "{bad")])
+        return _reply(calls=[("divide", '{"a": 1, "b": 4}'), ("divide", '{"a": 2, "b": 4}')])
+
+    got = {r.chat_id: (r.outcome, r.iterations, r.executed_calls, r.answer, len(r.added))
+           for r in _run(spark, [("c1", "go"), ("c2", "boom"), ("c3", "junk"), ("c4", "ask")], transport).collect()}
+    assert got == {"c1": ("loop", 2, 2, "ERROR: tool loop detected", 5), "c2": ("failed", 1, 0, None, 0),
+                   "c3": ("failed", 1, 0, None, 0), "c4": ("failed", 1, 1, None, 0)}
+
+
+def test_at_most_ten_replies_are_read(spark):
+    def transport(method, url, headers, body, timeout):
+        # alternates between two tools for ever
+        n = len(json.loads(body)["messages"]) // 2
+        return _reply(calls=[("divide", '{"a": 1, "b": 0}') if n % 2 else ("multiply_by_two", '{"number": true}')])
+
+    r = _run(spark, [("c1", "go")], transport).collect()[0]
+    assert (r.outcome, r.iterations, r.executed_calls, r.answer) == ("max_iterations", 10, 10, "ERROR: too many iterations")
+    assert [m.content for m in r.added if m.role == "tool"][:2] == ["Error: division by zero", "2"]
+
+
+def test_turns_that_save_nothing_spread_over_tasks(spark):
+    def transport(method, url, headers, body, timeout):
+        return _reply(f"seen {len(json.loads(body)['messages'])}")
+
+    got = _run(spark, [("hot", str(i)) for i in range(200)], transport, saving=False).collect()
+    assert len(got) == 200 and {r.answer for r in got} == {"seen 2"}
+
+
+def _store(spark, root, rows):
     for name, schema in SCHEMAS.items():
         spark.createDataFrame(rows.get(name, []), schema).write.parquet(table_path(root, name))
 
-    def transport(method, url, headers, body, timeout):
-        # An in-process model made up for the test: it answers with the number of messages it was sent.
-        return 200, json.dumps({"choices": [{"message": {"role": "assistant",
-                                                         "content": f"seen {len(json.loads(body)['messages'])}"}}]})
-
-    answers, messages = remote_jobs.send_messages(spark, root, transport=transport)
-    got = {r.request_id: (r.outcome, r.answer) for r in answers.collect()}
-    assert got == {1: ("answered", "seen 4"), 2: ("answered", "seen 7"), 3: ("answered", "seen 2")}
-    stored = {}
+
+def _request(i, minutes, chat, user, message, key=AUTH_TOKEN):
+    return (i, T0 + timedelta(minutes=minutes), "POST", R_MESSAGES, chat, None, key, user, json.dumps({"message": message}))
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    # Chat c1 gets two turns, chat c2 one, and one request carries a wrong service key.
+    root = str(tmp_path / "store")
+    _store(spark, root, {
+        "llm_configs": [(1, "u1", "cfg", "https://model.invalid/v1", "made-up-key", "m", None)],
+        "mcp_configs": [(5, "u1", "finder", "https://tools.invalid", "made-up-token")],
+        "chats": [("c1", "u1", T0), ("c2", "u1", T0), ("c3", "u1", T0)],
+        "chat_mcp": [("c2", 5)],
+        "messages": [(1, "c1", "user", "earlier", None, T0), (2, "c1", "assistant", "ok", None, T0),
+                     (3, "c3", "user", "untouched", None, T0)],
+        "api_requests": [_request(2, 20, "c1", "u1", "second"), _request(1, 10, "c1", "u1", "first"),
+                         _request(3, 10, "c2", "u1", "find it"), _request(4, 10, "c2", "u1", "no", "wrong-key")]})
+    return root
+
+
+def _transcripts(messages):
+    found = {}
     for r in sorted(messages.collect(), key=lambda r: r.id):
-        stored.setdefault(r.chat_id, []).append((r.role, r.content))
-    sys = ("system", stored["c2"][0][1])
-    assert stored["c1"] == [sys, sys, ("user", "earlier"), ("assistant", "ok"), ("user", "first"),
-                            ("assistant", "seen 4"), ("user", "second"), ("assistant", "seen 7")]
-    assert stored["c2"] == [sys, ("user", "hello"), ("assistant", "seen 2")]
+        found.setdefault(r.chat_id, []).append((r.role, r.content))
+    return found
+
+
+class Endpoint:
+    """A model that tells how many messages it was sent, and a tool server. Calls are logged; a given one may end the task."""
+
+    def __init__(self, log, fatal=None):
+        self.log, self.fatal = log, fatal
+
+    def __call__(self, method, url, headers, body, timeout):
+        if method == "GET":
+            return 200, json.dumps({"tools": [{"name": "find"}]})
+        sent = json.loads(body)
+        if "tools.invalid" in url:
+            return 200, json.dumps({"result": sent["arguments"]["q"]})
+        messages = sent["messages"]
+        if messages[-1]["content"] == self.fatal:
+            raise SystemExit("made up for the test: the worker dies")
+        with open(self.log, "a") as f:
+            f.write(f"{headers['Idempotency-Key']}\n")
+        if messages[-1]["content"] == "find it":
+            assert [t.get("name") for t in sent["tools"]] == [None, None, "find"]
+            return _reply(calls=[("find", '{"q": "lost"}')])
+        return _reply(f"seen {len(messages)}")
+
+
+def _check_sent(spark, root, target, answers):
+    assert {r.request_id: (r.outcome, r.answer) for r in answers.collect()} == {
+        1: ("answered", "seen 4"), 2: ("answered", "seen 7"), 3: ("answered", "seen 4")}
+    stored = _transcripts(Store(spark, root, target).read("messages"))
+    prompt = stored["c2"][0]
+    assert prompt[0] == "system"
+    assert stored == {
+        "c1": [prompt, prompt, ("user", "earlier"), ("assistant", "ok"), ("user", "first"), ("assistant", "seen 4"),
+               ("user", "second"), ("assistant", "seen 7")],
+        "c2": [prompt, ("user", "find it"), ("assistant", None), ("tool", "lost"), ("assistant", "seen 4")],
+        "c3": [("user", "untouched")]}
+
+
+def test_send_messages_runs_turns_in_order(spark, store, tmp_path):
+    target, log = str(tmp_path / "target"), tmp_path / "calls"
+    for _ in range(2):  # a second run finds everything done
+        _check_sent(spark, store, target, remote_jobs.send_messages(spark, store, Endpoint(str(log)), target=target))
+    assert sorted(log.read_text().split()) == ["1:1", "2:1", "3:1", "3:2"]
+
+
+def test_send_messages_goes_on_after_a_crash(spark, store, tmp_path, monkeypatch):
+    target, log = str(tmp_path / "target"), tmp_path / "calls"
+    monkeypatch.setattr(agent, "LOG_SECONDS", 0)
+    with pytest.raises(PySparkException):
+        remote_jobs.send_messages(spark, store, Endpoint(str(log), fatal="second"), target=target)
+    _check_sent(spark, store, target, remote_jobs.send_messages(spark, store, Endpoint(str(log)), target=target))
+    assert log.read_text().split().count("1:1") == 1  # chat c1's first turn was not run again

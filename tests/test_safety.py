@@ -41,15 +41,23 @@ def test_a_tool_before_a_nameless_entry_is_reached_once_per_server(spark, tmp_pa
     assert lines.count("POST http://tools.invalid/tools/call") == 12
 
 
-def test_request_messages_carry_their_own_fields_only(spark):
-    rows = [([("user", "hi", None, None), ("assistant", None, None, [("k1", "divide", "{}")]), ("tool", "4", "k1", None)],)]
-    df = spark.createDataFrame(rows, f"m array<{agent.MESSAGE}>")
-    text = df.select(F.to_json(F.struct(F.transform("m", agent._request_message).alias("m")))).first()[0]
-    assert json.loads(text)["m"] == [
+def test_request_messages_carry_their_own_fields_only():
+    sent = []
+
+    def transport(method, url, headers, body, timeout):
+        # a model made up for the test: it divides once, then answers
+        sent.append(json.loads(body)["messages"])
+        calls = [{"id": "k1", "function": {"name": "divide", "arguments": '{"a": 8, "b": 2}'}, "more": 1}]
+        return 200, json.dumps({"choices": [{"message": {"content": None, "tool_calls": calls if len(sent) == 1 else None}}]})
+
+    turn = {"request_id": 1, "message": "hi", "model_uri": "m", "base_url": "http://model.invalid", "api_key": "made-up",
+            "folder_id": None}
+    agent.run_turn(turn, "", "", None, transport)
+    assert sent[1][1:] == [
         {"role": "user", "content": "hi"},
         {"role": "assistant", "content": None,
-         "tool_calls": [{"id": "k1", "type": "function", "function": {"name": "divide", "arguments": "{}"}}]},
-        {"role": "tool", "content": "4", "tool_call_id": "k1"}]
+         "tool_calls": [{"id": "k1", "type": "function", "function": {"name": "divide", "arguments": '{"a": 8, "b": 2}'}}]},
+        {"role": "tool", "content": "4.0", "tool_call_id": "k1"}]
 
 
 def test_text_after_a_json_value_is_refused(spark):
