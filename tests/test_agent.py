@@ -13,7 +13,8 @@ from chatframes.operators.access import R_MESSAGES
 from chatframes.plans import remote_jobs
 from chatframes.plans.access_jobs import AUTH_TOKEN
 from chatframes.sources.sinks import Store
-from chatframes.sources.tables import SCHEMAS, table_path
+from chatframes.sources.tables import SCHEMAS, Tables, table_path
+from chatframes.streaming import conversations, jobs
 
 TURNS = ("request_id bigint, chat_id string, ts timestamp_ntz, message string, model_uri string, base_url string, "
          "api_key string, folder_id string")
@@ -145,10 +146,10 @@ class Endpoint:
         return _reply(f"seen {len(messages)}")
 
 
-def _check_sent(spark, root, target, answers):
+def _check_sent(answers, messages):
     assert {r.request_id: (r.outcome, r.answer) for r in answers.collect()} == {
         1: ("answered", "seen 4"), 2: ("answered", "seen 7"), 3: ("answered", "seen 4")}
-    stored = _transcripts(Store(spark, root, target).read("messages"))
+    stored = _transcripts(messages)
     prompt = stored["c2"][0]
     assert prompt[0] == "system"
     assert stored == {
@@ -161,7 +162,8 @@ def _check_sent(spark, root, target, answers):
 def test_send_messages_runs_turns_in_order(spark, store, tmp_path):
     target, log = str(tmp_path / "target"), tmp_path / "calls"
     for _ in range(2):  # a second run finds everything done
-        _check_sent(spark, store, target, remote_jobs.send_messages(spark, store, Endpoint(str(log)), target=target))
+        answers = remote_jobs.send_messages(spark, store, Endpoint(str(log)), target=target)
+        _check_sent(answers, Store(spark, store, target).read("messages"))
     assert sorted(log.read_text().split()) == ["1:1", "2:1", "3:1", "3:2"]
 
 
@@ -170,5 +172,27 @@ def test_send_messages_goes_on_after_a_crash(spark, store, tmp_path, monkeypatch
     monkeypatch.setattr(agent, "LOG_SECONDS", 0)
     with pytest.raises(PySparkException):
         remote_jobs.send_messages(spark, store, Endpoint(str(log), fatal="second"), target=target)
-    _check_sent(spark, store, target, remote_jobs.send_messages(spark, store, Endpoint(str(log)), target=target))
+    answers = remote_jobs.send_messages(spark, store, Endpoint(str(log)), target=target)
+    _check_sent(answers, Store(spark, store, target).read("messages"))
     assert log.read_text().split().count("1:1") == 1  # chat c1's first turn was not run again
+
+
+def test_streamed_turns_equal_the_batch_after_a_restart(spark, store, tmp_path):
+    log, run, calls = str(tmp_path / "log"), str(tmp_path / "run"), tmp_path / "calls"
+    requests = Tables(spark, store).api_requests
+    for arriving in (requests.where("request_id != 2"), requests):  # the first file comes again with the second
+        arriving.coalesce(1).write.mode("append").parquet(table_path(log, "api_requests"))
+        jobs._finish(conversations.start_messages(spark, log, store, run, AUTH_TOKEN, Endpoint(str(calls))))
+    _check_sent(conversations.answers_so_far(spark, run), conversations.messages_so_far(spark, store, run))
+    assert sorted(calls.read_text().split()) == ["1:1", "2:1", "3:1", "3:2"]
+
+
+def test_a_late_request_runs_after_those_that_came_before_it(spark, store, tmp_path):
+    log, run = str(tmp_path / "log"), str(tmp_path / "run")
+    requests = Tables(spark, store).api_requests
+    for arriving in (2, 1):
+        requests.where(f"request_id = {arriving}").write.mode("append").parquet(table_path(log, "api_requests"))
+        jobs._finish(conversations.start_messages(spark, log, store, run, AUTH_TOKEN, Endpoint(str(tmp_path / "calls"))))
+    assert {r.request_id: r.answer for r in conversations.answers_so_far(spark, run).collect()} == {2: "seen 4", 1: "seen 7"}
+    said = [content for role, content in _transcripts(conversations.messages_so_far(spark, store, run))["c1"] if role == "user"]
+    assert said == ["earlier", "second", "first"]
