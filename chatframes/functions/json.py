@@ -9,20 +9,31 @@ one JSON value exactly when it parses inside both, as the array's one element.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from chatframes.functions.pyvalues import without_repeated_keys
+
+
+@F.pandas_udf(StringType())
+def _last_of_repeated_keys(texts: pd.Series) -> pd.Series:
+    return pd.Series([without_repeated_keys(t) for t in texts], dtype=object)
 
 
 def parse_single_json(text: Column) -> Column:
-    """VARIANT of a text that is exactly one JSON value, else SQL null.
+    """VARIANT of a text that is exactly one JSON value, else SQL null. A repeated key keeps its last value.
 
-    Repeated object keys make the text unparseable here (null); the VARIANT
-    builder does not keep the last value.
+    Spark refuses repeated keys unless a session setting allows them. So the few texts that it refuses
+    are read a second time, in Python; all others reach that step as null.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     elems = F.try_variant_get(wrapped, "$", "array<variant>")
     member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.when((F.size(elems) == 1) & member.isNotNull(), F.get(elems, 0))
+    whole = (F.size(elems) == 1) & member.isNotNull()
+    refused = F.when(~F.coalesce(whole, F.lit(False)), text)
+    return F.coalesce(F.when(whole, F.get(elems, 0)), F.try_parse_json(_last_of_repeated_keys(refused)))
 
 
 def variant_kind(v: Column) -> Column:

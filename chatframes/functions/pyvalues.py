@@ -29,7 +29,8 @@ BUILTIN_TOOLS = ("multiply_by_two", "divide")
 DEFAULT_DIVIDE_BY_ZERO = "Error: division by zero"
 DEFAULT_NO_RESULT = "No result from MCP"
 
-_BAD = object()
+#: Stands for a text that is not one JSON value.
+UNREADABLE = object()
 
 
 def storable(text: str | None) -> str | None:
@@ -49,14 +50,21 @@ def _reject_constant(name: str):
 def strict_loads(text):
     """One JSON value with no trailing text; repeated keys keep the last value.
 
-    NaN and Infinity are rejected. Returns the sentinel ``_BAD`` on failure.
+    NaN and Infinity are rejected. Returns the sentinel ``UNREADABLE`` on failure.
     """
     if text is None:
-        return _BAD
+        return UNREADABLE
     try:
         return json.loads(text, parse_constant=_reject_constant)
     except (ValueError, TypeError, RecursionError):
-        return _BAD
+        return UNREADABLE
+
+
+def without_repeated_keys(text: str | None) -> str | None:
+    """The same JSON value with the last value of each repeated key, or null for a text that is no JSON value."""
+    allow_long_integers()
+    value = strict_loads(text)
+    return None if value is UNREADABLE else json.dumps(value)
 
 
 def _is_number(v) -> bool:
@@ -98,7 +106,7 @@ def evaluate(tool_name: str | None, arguments: str | None,
              divide_by_zero: str = DEFAULT_DIVIDE_BY_ZERO) -> tuple[bool, bool, str | None]:
     """args_ok, failed and result of one call; see :func:`evaluate_call`."""
     args = strict_loads(arguments)
-    ok = args is not _BAD
+    ok = args is not UNREADABLE
     if tool_name == "multiply_by_two":
         failed, result = multiply_by_two(args) if ok else (True, None)
     elif tool_name == "divide":

@@ -62,6 +62,22 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket
             .drop(b, "__off", "__r"))
 
 
+def total_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, value: str,
+                 out: str) -> DataFrame:
+    """Add ``out``, the sum of ``value`` over the rows that come before within ``keys`` by ``order`` (0 for the first).
+
+    Works like :func:`rank_within`: slices are summed in parallel, and only the table of their totals by key.
+    """
+    keys, sliced = list(keys), df.withColumn("__bucket", bucket)
+    before = (Window.unboundedPreceding, -1)
+    totals = sliced.groupBy(*keys, "__bucket").agg(F.sum(value).alias("__total"))
+    earlier = totals.select(*keys, "__bucket", F.coalesce(F.sum("__total").over(
+        Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(*before)), F.lit(0)).alias("__earlier"))
+    inside = F.coalesce(F.sum(value).over(Window.partitionBy(*keys, "__bucket").orderBy(*order).rowsBetween(*before)), F.lit(0))
+    return (sliced.withColumn("__inside", inside).join(earlier, [*keys, "__bucket"])
+            .withColumn(out, F.col("__earlier") + F.col("__inside")).drop("__bucket", "__inside", "__earlier"))
+
+
 def number_rows(df: DataFrame, order: Sequence[str | Column], out: str, base: int = 1) -> DataFrame:
     """Add ``out``, each row's number in the table sorted by ``order``, starting at ``base``.
 

@@ -56,8 +56,8 @@ def parse_completions(completions: DataFrame) -> DataFrame:
 
     A reply is an ``error`` when its ``error`` is set or its JSON is not an
     object whose ``choices`` is a non-empty list with an object ``message`` in
-    its first element (a ``tool_calls`` value that is neither a list nor null
-    also makes it unreadable). Only the first choice counts.
+    its first element (a ``tool_calls`` value that is neither a list nor null nor
+    empty also makes it unreadable). Only the first choice counts.
     """
     return parse_completions_rows(dedup_replies(completions))
 
@@ -77,28 +77,20 @@ def parse_completions_rows(replies: DataFrame) -> DataFrame:
     })
     readable = (F.col("error").isNull() & F.schema_of_variant(F.col("__v")).startswith("OBJECT")
                 & (F.size(F.col("__choices")) > 0) & F.coalesce(F.col("__msg_obj"), F.lit(False))
-                & (F.col("__tc_type").isNull() | (F.col("__tc_type") == "VOID")
+                & (F.col("__tc_type").isNull() | F.col("__tc_type").isin("VOID", "OBJECT<>")
+                   | (F.try_variant_get(F.col("__msg"), "$.tool_calls", "string") == "")
                    | F.col("__tc_type").startswith("ARRAY")))
     r = r.withColumn("__readable", F.coalesce(readable, F.lit(False)))
     has_calls = F.col("__readable") & (F.coalesce(F.size(F.col("__calls")), F.lit(0)) > 0)
     reply_content = F.when(F.col("__readable"), F.try_variant_get(F.col("__msg"), "$.content", "string"))
-    calls = (r.filter(has_calls)
-             .select("run_id", "iteration", reply_content.alias("reply_content"),
-                     F.posexplode("__calls").alias("call_idx", "__c"))
-             .select("run_id", "iteration", F.col("call_idx").cast("int"), F.lit("call").alias("kind"),
-                     F.lit(None).cast("string").alias("content"),
-                     F.try_variant_get(F.col("__c"), "$.id", "string").alias("tool_call_id"),
-                     F.try_variant_get(F.col("__c"), "$.function.name", "string").alias("tool_name"),
-                     F.try_variant_get(F.col("__c"), "$.function.arguments", "string").alias("arguments"),
-                     "reply_content"))
-    others = (r.filter(~has_calls)
-              .select("run_id", "iteration", F.lit(0).alias("call_idx"),
-                      F.when(F.col("__readable"), "answer").otherwise("error").alias("kind"),
-                      F.when(F.col("__readable"), F.try_variant_get(F.col("__msg"), "$.content", "string"))
-                      .alias("content"),
-                      *[F.lit(None).cast("string").alias(c) for c in ("tool_call_id", "tool_name", "arguments")],
-                      reply_content.alias("reply_content")))
-    return calls.unionByName(others)
+    r = r.select("run_id", "iteration", "__readable", reply_content.alias("reply_content"),
+                 F.posexplode_outer(F.when(has_calls, F.col("__calls"))).alias("__pos", "__c"))
+    is_call = F.col("__pos").isNotNull()
+    of_call = {c: F.try_variant_get(F.col("__c"), path, "string").alias(c) for c, path in
+               (("tool_call_id", "$.id"), ("tool_name", "$.function.name"), ("arguments", "$.function.arguments"))}
+    return r.select("run_id", "iteration", F.coalesce("__pos", F.lit(0)).cast("int").alias("call_idx"),
+                    F.when(is_call, "call").when(F.col("__readable"), "answer").otherwise("error").alias("kind"),
+                    F.when(~is_call, F.col("reply_content")).alias("content"), *of_call.values(), "reply_content")
 
 
 def with_evaluation(steps: DataFrame, divide_by_zero: str = DEFAULT_DIVIDE_BY_ZERO) -> DataFrame:

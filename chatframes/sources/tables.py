@@ -44,6 +44,7 @@ LOG_SCHEMAS: dict[str, T.StructType] = {
                               ("tool_call_id", _S), ("mcp_id", _L), ("attempt", _I),
                               ("http_status", _I), ("body", _S), ("error", _S)),
     "model_replies": _schema(("request_id", _L), ("iteration", _I), ("response_json", _S), ("error", _S)),
+    "tool_replies": _schema(("mcp_id", _L), ("tool_name", _S), ("http_status", _I), ("body", _S), ("error", _S)),
 }
 
 SCHEMAS: dict[str, T.StructType] = {**STORE_SCHEMAS, **LOG_SCHEMAS}
