@@ -60,10 +60,8 @@ def build_prompts(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN
 
 def build_llm_requests(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN) -> DataFrame:
     t = Tables(spark, root)
-    # The admitted turns feed both the prompt rows and the request headers: judge the log once.
-    admitted = materialize(admitted_turns(t, token))
-    rows = prompts.build_prompts(admitted, history(t), sizes=prompts.chat_sizes(t.messages))
-    return prompts.build_llm_requests(admitted, rows, toolsets(t))
+    # three steps start from the admitted turns: judge the log once
+    return prompts.build_llm_requests(materialize(admitted_turns(t, token)), t.messages, toolsets(t))
 
 
 def _add_rows(spark: SparkSession, root: str, target: str | None, token: str | None, table: str, route: str,

@@ -67,12 +67,10 @@ def start_messages(spark: SparkSession, log_root: str, store_root: str, run: str
     judged = access.judge_requests(requests, t.chats, t.llm_configs, t.mcp_configs, token, "POST", access.R_MESSAGES)
     turns = with_keys(t, access.admit_turns(judged).where(F.col("outcome") == "ok"))
     toolsets, servers = live_tools(t, t.chats.select(F.col("id").alias("chat_id")), transport)
-    offers = agent.tool_texts(toolsets).join(servers, "chat_id", "left")
+    offers = prompts.tool_texts(toolsets).join(servers, "chat_id", "left")
     turns = turns.join(offers, "chat_id", "left").select(
         "chat_id", "request_id", "ts", "message", "model_uri", "base_url", "api_key", "folder_id", "tools", "servers")
-    as_json = F.to_json(F.struct("role", "content"), {"ignoreNullFields": "false"})
-    stored = (t.messages.groupBy("chat_id").agg(F.array_sort(F.collect_list(F.struct("id", as_json.alias("text")))).alias("__m"))
-              .select("chat_id", F.array_join(F.transform("__m", lambda m: m["text"]), ",").alias("said")))
+    stored = prompts.transcript_texts(t.messages).drop("n")
     answers = turns.groupBy("chat_id").transformWithState(
         Conversations(transport), agent.RESULT, "append", "none", initialState=stored.groupBy("chat_id"))
     writer = (answers.writeStream.format("parquet").option("checkpointLocation", f"{run}/checkpoint").outputMode("append"))
