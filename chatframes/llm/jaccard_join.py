@@ -301,5 +301,5 @@ def keep_one_of_each(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str
     kept = (_grouped(docs, n, percent, id_col, text_col).select(F.col("least.doc").alias("_key"),
                                                                 F.col("least.hash").alias("_hash")).distinct())
     return (docs.withColumn("_key", id_key(F.col(id_col))).withColumn("_hash", _hash(text_col))
-            .join(kept, ["_key", "_hash"], "left_semi").dropDuplicates(["_key", text_col]).drop("_key", "_hash")
+            .join(kept, ["_key", "_hash"], "left_semi").dropDuplicates(["_key", "_hash"]).drop("_key", "_hash")
             .select(*docs.columns))

@@ -30,9 +30,11 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-_PERCENT = re.compile(r"[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
+#: Codes with what follows them, up to white space or a sign that begins no code.
+_PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
 _BYTES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-_ESCAPES = re.compile(r"[^\s\\]*(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[^\s\\]*)+")
+_ESCAPES = re.compile(r"(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[^\s\\]*)+")
+_PERCENT_EDGE, _ESCAPES_EDGE = re.compile(r"[\s%]"), re.compile(r"[\s\\]")
 _ESCAPE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 _PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 _LINE = re.compile(r"([A-Za-z0-9+/_-]+)={0,2}")
@@ -92,15 +94,26 @@ def _character(m: re.Match) -> str:
     return chr(int(m[1] or m[2], 16))
 
 
-def _decoded(stretch: re.Match, codes: re.Pattern, decode: Callable[[re.Match], str]) -> _Layer:
-    out, kept, length, done = [], [], 0, stretch.start()
-    for m in codes.finditer(stretch.string, *stretch.span()):
-        plain, new = stretch.string[done:m.start()], decode(m)
+def _decoded(text: str, start: int, end: int, codes: re.Pattern, decode: Callable[[re.Match], str]) -> _Layer:
+    out, kept, length, done = [], [], 0, start
+    for m in codes.finditer(text, start, end):
+        plain, new = text[done:m.start()], decode(m)
         kept.append((length, length + len(plain), done))
         out += [plain, new]
         length, done = length + len(plain) + len(new), m.end()
-    plain = stretch.string[done:stretch.end()]
-    return _Layer("".join([*out, plain]), *stretch.span(), [*kept, (length, length + len(plain), done)])
+    plain = text[done:end]
+    return _Layer("".join([*out, plain]), start, end, [*kept, (length, length + len(plain), done)])
+
+
+def _coded(text: str, stretches: re.Pattern, edge: re.Pattern) -> Iterator[tuple[int, int]]:
+    """Start and end of the stretches with codes, each widened to the last edge before it.
+
+    What lies between two stretches is looked at once, so long texts without white space take no longer than others.
+    """
+    done = 0
+    for m in stretches.finditer(text):
+        yield m.start() - len(edge.split(text[done:m.start()])[-1]), m.end()
+        done = m.end()
 
 
 def _inflated(data: memoryview) -> tuple[bytes, int, bool]:
@@ -163,9 +176,9 @@ def _unpacked(lines: list[re.Match]) -> Iterator[_Layer]:
 def _layers(text: str) -> Iterator[_Layer]:
     """The stretches of a text that decode, with what they decode to."""
     if "%" in text:
-        yield from (_decoded(m, _BYTES, lambda code: unquote(code[0])) for m in _PERCENT.finditer(text))
+        yield from (_decoded(text, *at, _BYTES, lambda code: unquote(code[0])) for at in _coded(text, _PERCENT, _PERCENT_EDGE))
     if "\\" in text:
-        yield from (_decoded(m, _ESCAPE, _character) for m in _ESCAPES.finditer(text))
+        yield from (_decoded(text, *at, _ESCAPE, _character) for at in _coded(text, _ESCAPES, _ESCAPES_EDGE))
     for m in _BASE64.finditer(text):
         lines = list(_LINE.finditer(text, *m.span()))
         yield from _unpacked(lines)

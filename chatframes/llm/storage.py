@@ -15,6 +15,10 @@ from chatframes.session import checkpoint_dir
 NULL_ID = -(2 ** 63)
 
 
+#: Lets Spark delete a query's shuffle files when it ends, not when the driver happens to collect garbage.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to the shared checkpoint folder and read it back.
 
@@ -22,8 +26,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     no more than its own tasks. Parquet keeps these tables far smaller than a
     checkpoint of raw rows.
     """
-    path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    path, conf = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}", df.sparkSession.conf
+    before = conf.get(_FREE_SHUFFLES, "false")
+    conf.set(_FREE_SHUFFLES, "true")  # later steps read the files written here
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
