@@ -77,8 +77,7 @@ def _add_rows(spark: SparkSession, root: str, target: str | None, token: str | N
     if done is not None:
         requests = requests.join(done.select("request_id"), "request_id", "left_anti")
     new = materialize(new_rows(requests, stored))
-    opened.save({table: stored.unionByName(new.drop("request_id")),
-                 f"{table}_added": new if done is None else done.unionByName(new)})
+    opened.save(added={table: new.drop("request_id"), f"{table}_added": new})
     return opened.saved(f"{table}_added")
 
 
@@ -103,7 +102,7 @@ def link_servers(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN,
     """The chat_mcp table with every accepted link in it."""
     opened = Store(spark, root, target)
     pairs = judged_requests(opened.base, token, "POST", access.R_LINK).filter(F.col("outcome") == "ok")
-    opened.save({"chat_mcp": store.link_servers(opened.read("chat_mcp"), pairs)})
+    opened.save(added={"chat_mcp": store.new_links(opened.read("chat_mcp"), pairs)})
     return opened.read("chat_mcp")
 
 

@@ -31,6 +31,7 @@ def test_rows_are_added_once(spark, sf001, tmp_path, job, table):
     ids = [row[1] for row in first]
     assert len(set(ids)) == len(ids) and not set(ids) & {r.id for r in old.select("id").collect()}
     assert old.exceptAll(written).isEmpty()
+    assert spark.read.parquet(f"{target}/2/*.parquet").count() == 2 * len(first)  # old rows are not written again
 
     _crashed_change(target, 3, Tables(spark, sf001).llm_configs.limit(1))
     assert rows_of(job(spark, sf001, target=target)) == first
@@ -104,3 +105,15 @@ def test_faulty_traces_are_set_apart(spark, odd, tmp_path):
     repeated = {(p.run_id, p.iteration) for p in problems if p.problem == "reply_repeated" and p.run_id in runs}
     kept = [tuple(r) for r in opened.saved("completions").select("run_id", "iteration").collect()]
     assert repeated and repeated <= set(kept) and len(kept) == len(set(kept))
+
+
+def test_changes_of_each_kind_add_up(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "nothing"), str(tmp_path / "store"))
+    said = lambda *rows: spark.createDataFrame([(i, c, "user", t, None, None) for i, c, t in rows], STORE_SCHEMAS["messages"])
+    now = lambda: [(r.id, r.chat_id, r.content) for r in store.read("messages").orderBy("id").collect()]
+    store.save(added={"messages": said((1, "a", "x"), (2, "b", "y"))})
+    store.save(replaced={"messages": said((3, "a", "z"), (4, "c", "new"))})
+    assert now() == [(2, "b", "y"), (3, "a", "z"), (4, "c", "new")]
+    store.save({"messages": said((5, "d", "whole"))})
+    store.save(added={"messages": said((6, "d", "more"))})
+    assert now() == [(5, "d", "whole"), (6, "d", "more")]
