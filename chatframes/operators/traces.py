@@ -62,9 +62,9 @@ def parse_completions(completions: DataFrame) -> DataFrame:
     return parse_completions_rows(dedup_replies(completions))
 
 
-def parse_completions_rows(replies: DataFrame) -> DataFrame:
-    """:func:`parse_completions` on replies already de-duplicated (a stream, for example)."""
-    r = replies.select("run_id", "iteration", "response_json", "error")
+def parse_completions_rows(replies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`parse_completions` on replies as they are (of a stream, for example), with further columns to ``keep``."""
+    r = replies.select("run_id", "iteration", "response_json", "error", *keep)
     r = r.withColumn("__v", parse_single_json(F.col("response_json")))
     r = r.withColumns({
         "__choices": F.try_variant_get(F.col("__v"), "$.choices", "array<variant>"),
@@ -83,14 +83,14 @@ def parse_completions_rows(replies: DataFrame) -> DataFrame:
     r = r.withColumn("__readable", F.coalesce(readable, F.lit(False)))
     has_calls = F.col("__readable") & (F.coalesce(F.size(F.col("__calls")), F.lit(0)) > 0)
     reply_content = F.when(F.col("__readable"), F.try_variant_get(F.col("__msg"), "$.content", "string"))
-    r = r.select("run_id", "iteration", "__readable", reply_content.alias("reply_content"),
+    r = r.select("run_id", "iteration", "__readable", reply_content.alias("reply_content"), *keep,
                  F.posexplode_outer(F.when(has_calls, F.col("__calls"))).alias("__pos", "__c"))
     is_call = F.col("__pos").isNotNull()
     of_call = {c: F.try_variant_get(F.col("__c"), path, "string").alias(c) for c, path in
                (("tool_call_id", "$.id"), ("tool_name", "$.function.name"), ("arguments", "$.function.arguments"))}
     return r.select("run_id", "iteration", F.coalesce("__pos", F.lit(0)).cast("int").alias("call_idx"),
                     F.when(is_call, "call").when(F.col("__readable"), "answer").otherwise("error").alias("kind"),
-                    F.when(~is_call, F.col("reply_content")).alias("content"), *of_call.values(), "reply_content")
+                    F.when(~is_call, F.col("reply_content")).alias("content"), *of_call.values(), "reply_content", *keep)
 
 
 def with_evaluation(steps: DataFrame, divide_by_zero: str = DEFAULT_DIVIDE_BY_ZERO) -> DataFrame:

@@ -10,9 +10,11 @@ from chatframes.operators.traces import (DEFAULT_CAP_TEXT, DEFAULT_LOOP_LIMIT, D
 
 
 def advance_run(steps, limit: int = DEFAULT_LOOP_LIMIT, cap: int = DEFAULT_MAX_ITERATIONS,
-                loop_text: str = DEFAULT_LOOP_TEXT, cap_text: str = DEFAULT_CAP_TEXT):
+                loop_text: str = DEFAULT_LOOP_TEXT, cap_text: str = DEFAULT_CAP_TEXT, closing: bool = False):
     """(outcome, iterations, executed_calls, answer) once the held steps decide the run, else None.
 
+    With ``closing`` no further replies are waited for, so an undecided run is incomplete.
+
     ``steps`` are ``[iteration, call_idx, kind, content, tool_name, args_ok, failed]``
     sorted by (iteration, call_idx); a reply's rows always arrive together.
     Replies are read from iteration 1 while there is no gap.
@@ -22,7 +24,7 @@ def advance_run(steps, limit: int = DEFAULT_LOOP_LIMIT, cap: int = DEFAULT_MAX_I
     for it in range(1, cap + 1):
         rows = replies.get(it)
         if rows is None:
-            return None
+            return ("incomplete", it - 1, executed, None) if closing else None
         kind = rows[0][2]
         if kind == "error":
             return "failed", it, executed, None
