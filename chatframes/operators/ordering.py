@@ -16,7 +16,7 @@ key and bucket) is windowed by key. The result equals the plain window.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,20 +62,33 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket
             .drop(b, "__off", "__r"))
 
 
-def total_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, value: str,
-                 out: str) -> DataFrame:
-    """Add ``out``, the sum of ``value`` over the rows that come before within ``keys`` by ``order`` (0 for the first).
+def _before(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, value: str,
+            summary: Callable[[str], Column]) -> DataFrame:
+    """Add a summary of the rows before within ``keys``: ``__earlier`` of other slices, ``__inside`` of the row's own.
 
-    Works like :func:`rank_within`: slices are summed in parallel, and only the table of their totals by key.
+    Works like :func:`rank_within`: slices are summed up in parallel, and only the table of their totals by key.
     """
     keys, sliced = list(keys), df.withColumn("__bucket", bucket)
     before = (Window.unboundedPreceding, -1)
-    totals = sliced.groupBy(*keys, "__bucket").agg(F.sum(value).alias("__total"))
-    earlier = totals.select(*keys, "__bucket", F.coalesce(F.sum("__total").over(
-        Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(*before)), F.lit(0)).alias("__earlier"))
-    inside = F.coalesce(F.sum(value).over(Window.partitionBy(*keys, "__bucket").orderBy(*order).rowsBetween(*before)), F.lit(0))
-    return (sliced.withColumn("__inside", inside).join(earlier, [*keys, "__bucket"])
-            .withColumn(out, F.col("__earlier") + F.col("__inside")).drop("__bucket", "__inside", "__earlier"))
+    totals = sliced.groupBy(*keys, "__bucket").agg(summary(value).alias("__total"))
+    earlier = totals.select(*keys, "__bucket", summary("__total").over(
+        Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(*before)).alias("__earlier"))
+    inside = summary(value).over(Window.partitionBy(*keys, "__bucket").orderBy(*order).rowsBetween(*before))
+    return sliced.withColumn("__inside", inside).join(earlier, [*keys, "__bucket"]).drop("__bucket")
+
+
+def total_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, value: str,
+                 out: str) -> DataFrame:
+    """Add ``out``, the sum of ``value`` over the rows that come before within ``keys`` by ``order`` (0 for the first)."""
+    total = F.coalesce("__earlier", F.lit(0)) + F.coalesce("__inside", F.lit(0))
+    return _before(df, keys, order, bucket, value, F.sum).withColumn(out, total).drop("__inside", "__earlier")
+
+
+def highest_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, value: str,
+                   out: str) -> DataFrame:
+    """Add ``out``, the highest ``value`` of the rows that come before within ``keys`` by ``order`` (null for the first)."""
+    highest = F.greatest("__earlier", "__inside")
+    return _before(df, keys, order, bucket, value, F.max).withColumn(out, highest).drop("__inside", "__earlier")
 
 
 def number_rows(df: DataFrame, order: Sequence[str | Column], out: str, base: int = 1) -> DataFrame:

@@ -162,6 +162,18 @@ def repair_transcripts(spark: SparkSession, root: str, target: str | None = None
     return opened.saved("messages").select("chat_id", "pos", "id", "role", "content")
 
 
+def compact_transcripts(spark: SparkSession, root: str, budget: int = 20_000, target: str | None = None) -> DataFrame:
+    """Every message that stays when each chat keeps its newest turns within ``budget`` characters, with its place.
+
+    ``target`` gets the shortened messages table, and the rows taken out in ``archived_messages``.
+    """
+    opened = Store(spark, root, target)
+    judged = materialize(turns.within_budget(opened.read("messages"), budget))
+    kept = prompts.collect_history(judged.filter("kept"), keep=("id", "tool_call_id", "created_at")).drop("n")
+    opened.save({"messages": kept}, added={"archived_messages": judged.filter("not kept").drop("kept")})
+    return opened.saved("messages").select("chat_id", "pos", "id", "role", "content")
+
+
 def system_prompt_pileup(spark: SparkSession, root: str) -> DataFrame:
     return audits.system_prompt_pileup(Tables(spark, root).messages)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatframes.operators import traces
+from chatframes.operators import traces, turns
 from chatframes.operators.access import R_MESSAGES
 from chatframes.plans.access_jobs import AUTH_TOKEN, judged_requests
 from chatframes.session import materialize
@@ -149,3 +149,10 @@ def model_usage(spark: SparkSession, root: str, token: str | None = AUTH_TOKEN)
                  F.sum(traces.usage_tokens(F.col("response_json"), "prompt_tokens")).alias("prompt_tokens"),
                  F.sum(traces.usage_tokens(F.col("response_json"), "completion_tokens"))
                  .alias("completion_tokens")))
+
+
+def lost_turns(spark: SparkSession, root: str) -> DataFrame:
+    """The recorded turns that overlapping turns on the same chat overwrote."""
+    t = Tables(spark, root)
+    outcomes = traces.classify_runs(t.agent_runs, traces.annotate_runs(steps(t)))
+    return turns.lost_turns(t.agent_runs, outcomes, t.completions)
