@@ -298,8 +298,10 @@ def keep_one_of_each(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str
 
     Rows that share both id and text count as one. Of different texts with the smallest id, one stays.
     """
-    kept = (_grouped(docs, n, percent, id_col, text_col).select(F.col("least.doc").alias("_key"),
-                                                                F.col("least.hash").alias("_hash")).distinct())
-    return (docs.withColumn("_key", id_key(F.col(id_col))).withColumn("_hash", _hash(text_col))
-            .join(kept, ["_key", "_hash"], "left_semi").dropDuplicates(["_key", "_hash"]).drop("_key", "_hash")
-            .select(*docs.columns))
+    # longer than all of the table's own column names, so free
+    key, digest, empty = (f"{max(docs.columns, key=len)}_{name}" for name in ("key", "hash", "empty"))
+    kept = (_grouped(docs, n, percent, id_col, text_col)
+            .select(F.col("least.doc").alias(key), F.col("least.hash").alias(digest)).distinct())
+    return (docs.withColumn(key, id_key(F.col(id_col))).withColumn(digest, _hash(text_col))
+            .withColumn(empty, F.col(text_col).isNull()).join(kept, [key, digest], "left_semi")
+            .dropDuplicates([key, digest, empty]).select(*docs.columns))
