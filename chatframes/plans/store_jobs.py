@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatframes.operators import access, audits, prompts, store, traces, turns
+from chatframes.operators import access, audits, merge, prompts, store, traces, turns
 from chatframes.plans.access_jobs import AUTH_TOKEN, judged_requests
 from chatframes.plans.tool_jobs import toolsets
 from chatframes.plans.trace_jobs import steps
@@ -174,6 +174,20 @@ def compact_transcripts(spark: SparkSession, root: str, budget: int = 20_000, ta
     return opened.saved("messages").select("chat_id", "pos", "id", "role", "content")
 
 
+def merge_deployments(spark: SparkSession, tables: dict[str, DataFrame], target: str | None = None) -> DataFrame:
+    """Every link between a chat and a tool server in one store made of many, with the server's name, url and owner.
+
+    ``tables`` holds the five stored tables, each with a ``deployment`` column, as loaded by
+    :func:`chatframes.sources.sqlite_files.read_store_tables`. ``target`` gets the merged tables;
+    the deployment stays in them as one more column.
+    """
+    opened = Store(spark, None, target)
+    opened.save(merge.merge_deployments(tables))
+    servers = opened.saved("mcp_configs").select(F.col("id").alias("mcp_id"), "name", "url", "user_id")
+    return (opened.saved("chat_mcp").join(servers, "mcp_id", "left")
+            .select("deployment", "chat_id", "mcp_id", "name", "url", "user_id"))
+
+
 def system_prompt_pileup(spark: SparkSession, root: str) -> DataFrame:
     return audits.system_prompt_pileup(Tables(spark, root).messages)
 
