@@ -40,13 +40,22 @@ def _has_table(con: sqlite3.Connection, table: str) -> bool:
     return bool(row[0])
 
 
-def _as_int(v):
-    if v is None:
-        return None
-    try:
-        return int(v)
-    except (TypeError, ValueError):
-        return None
+#: SQLite keeps any value in any column. Those that fit the declared type, by type; others are read as null.
+_FITS = {
+    T.LongType(): "CAST(CAST({0} AS INTEGER) AS TEXT) = CAST({0} AS TEXT)",
+    T.TimestampNTZType(): "({0} GLOB '[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]*' AND julianday({0}) IS NOT NULL)",
+}
+
+
+def _fitting(f: T.StructField) -> str:
+    """SQL for a column's value, or null where it doesn't fit."""
+    name = f'"{f.name}"'
+    return f"CASE WHEN {_FITS[f.dataType].format(name)} THEN {name} END" if f.dataType in _FITS else name
+
+
+def _unfit(schema: T.StructType) -> str:
+    """SQL for the number of values in a table that don't fit."""
+    return " + ".join(["0", *(f'count("{f.name}") - count({_fitting(f)})' for f in schema.fields if f.dataType in _FITS)])
 
 
 def _typed(rows: list[tuple], schema: T.StructType, source: str) -> pd.DataFrame:
@@ -55,7 +64,7 @@ def _typed(rows: list[tuple], schema: T.StructType, source: str) -> pd.DataFrame
     for f in schema.fields:
         col = pdf[f.name]
         if isinstance(f.dataType, T.LongType):
-            pdf[f.name] = pd.array([_as_int(v) for v in col], dtype="Int64")
+            pdf[f.name] = pd.array([None if v is None else int(v) for v in col], dtype="Int64")
         elif isinstance(f.dataType, T.TimestampNTZType):
             pdf[f.name] = pd.to_datetime(col, format="ISO8601", errors="coerce")
         else:
@@ -73,7 +82,7 @@ def read_store_table(spark: SparkSession, paths: str | list[str], table: str) ->
     """
     schema = STORE_SCHEMAS[table]
     out = T.StructType(schema.fields + [T.StructField("source_file", T.StringType(), False)])
-    cols = ", ".join(f'"{f.name}"' for f in schema.fields)
+    cols = ", ".join(map(_fitting, schema.fields))
 
     def load(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -98,11 +107,12 @@ def read_store_tables(spark: SparkSession, paths: str | list[str]) -> dict[str,
 
 
 def file_manifest(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """For every file and stored table: whether the table is there, and its row count by SQLite."""
+    """For every file and stored table: whether the table is there, its row count by SQLite, and how many values don't fit."""
     out = T.StructType([T.StructField("source_file", T.StringType(), False),
                         T.StructField("table", T.StringType(), False),
                         T.StructField("state", T.StringType(), False),
-                        T.StructField("stored_rows", T.LongType(), True)])
+                        T.StructField("stored_rows", T.LongType(), True),
+                        T.StructField("unfit_values", T.LongType(), True)])
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -112,15 +122,15 @@ def file_manifest(spark: SparkSession, paths: str | list[str]) -> DataFrame:
                 try:
                     con.deserialize(content)
                     found = []
-                    for table in STORE_SCHEMAS:
+                    for table, schema in STORE_SCHEMAS.items():
                         if _has_table(con, table):
-                            n = con.execute(f'SELECT count(*) FROM "{table}"').fetchone()[0]
-                            found.append((path, table, PRESENT, n))
+                            n, unfit = con.execute(f'SELECT count(*), {_unfit(schema)} FROM "{table}"').fetchone()
+                            found.append((path, table, PRESENT, n, int(unfit)))
                         else:
-                            found.append((path, table, ABSENT, 0))
+                            found.append((path, table, ABSENT, 0, 0))
                     recs.extend(found)
                 except sqlite3.DatabaseError:
-                    recs.extend((path, table, UNREADABLE, None) for table in STORE_SCHEMAS)
+                    recs.extend((path, table, UNREADABLE, None, None) for table in STORE_SCHEMAS)
                 con.close()
             yield pd.DataFrame.from_records(recs, columns=out.fieldNames())
 
@@ -131,7 +141,8 @@ def ingest_report(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Rows loaded per file and table, beside SQLite's own count and the table's state in the file.
 
     The loaded counts come from the typed rows the readers produce, so a
-    mismatch with ``stored_rows`` flags rows lost in loading.
+    mismatch with ``stored_rows`` flags rows lost in loading. ``unfit_values`` counts the values
+    that were read as null, as they are no integer or no time where the table declares one.
     """
     loaded = None
     for name, df in read_store_tables(spark, paths).items():
@@ -141,7 +152,7 @@ def ingest_report(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return (file_manifest(spark, paths)
             .join(loaded, ["source_file", "table"], "left")
             .select("source_file", "table", "state", "stored_rows",
-                    F.coalesce("loaded_rows", F.lit(0)).cast("long").alias("loaded_rows")))
+                    F.coalesce("loaded_rows", F.lit(0)).cast("long").alias("loaded_rows"), "unfit_values"))
 
 
 def write_store_tables(spark: SparkSession, paths: str | list[str], out_root: str) -> None:
