@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatframes.llm import repeats
-from chatframes.llm.storage import id_value
+from chatframes.llm.storage import id_value, stored
 
 
 def remove_copied_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id",
@@ -34,17 +34,18 @@ def remove_copied_passages(docs: DataFrame, length: int = 50, id_col: str = "doc
     stride = length * 8 // 25
     texts = repeats.with_copies(repeats.keyed_texts(docs, id_col, text_col))
     distinct = repeats.one_of_each(texts)
-    holders = Window.partitionBy("rank")
-    index = (repeats.blocks(distinct, "word", length, stride, gram=min(3, length - stride), probe=length - stride)
-             .select(*repeats.KEY, "place", "rank", "whole")
-             .where(F.expr(f"place % {repeats.PLACE} != {repeats.TAIL}"))
-             .withColumn("first", F.min("doc").over(holders)).withColumn("last", F.max("doc").over(holders))
-             .where("first < last"))
-    inner = (index.withColumn("first", F.min("doc").over(Window.partitionBy("rank", "whole")))
-             .where("first < doc").select(*repeats.KEY, "place"))
-    # a document may hold a block several times; each is open, unless no earlier document can have any of it
-    once = F.when(F.col("doc") == F.col("first"), F.struct("version", "place"))
-    edges = repeats.windows(distinct, repeats.unsettled(index, "doc", once), "word", length)
+    blocks = stored(repeats.blocks(distinct, "word", length, stride, gram=min(3, length - stride), probe=length - stride)
+                    .select(*repeats.KEY, "place", "rank", "whole")
+                    .where(F.expr(f"place % {repeats.PLACE} != {repeats.TAIL}")), "blocks")
+    index = repeats.with_totals(blocks, ["rank"], first=F.min("doc"), last=F.max("doc"), low=F.min("whole"),
+                                high=F.max("whole"))
+    index = stored(repeats.with_texts(index.where("first < last"), blocks), "index")
+    inner = index.where("least.doc < doc").select(*repeats.KEY, "place")
+    # the first document with a text speaks for its copies. It may hold a block several times; each is open, unless no
+    # earlier document can have any of it
+    is_open = ((F.col("low") != F.col("high")) & (F.col("least.doc") == F.col("doc"))
+               & ((F.col("doc") != F.col("first")) | (F.col("least") == F.struct(*repeats.KEY, "place"))))
+    edges = repeats.windows(distinct, index.where(is_open).select(*repeats.KEY, "place"), "word", length)
     outer = (edges.withColumn("first", F.min("doc").over(Window.partitionBy("a", "b"))).where("first < doc")
              .select(*repeats.KEY, (F.col("start") * repeats.PLACE).alias("place")))
     factors = inner.unionByName(outer).groupBy(*repeats.KEY).agg(F.collect_list("place").alias("places"))

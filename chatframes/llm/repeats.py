@@ -29,6 +29,8 @@ TAIL = PLACE - 1
 KEY = ["doc", "version"]
 #: Ids are dealt into so many groups to note where some id has several texts.
 _ID_GROUPS = 1 << 16
+#: A group is large if it holds over one in so many rows, so there are fewer large groups than this.
+_LARGE = 10_000
 
 
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -137,18 +139,27 @@ def windows(texts: DataFrame, places: DataFrame, unit: str, length: int) -> Data
             .mapInArrow(run, "doc long, version long, start long, a long, b long"))
 
 
-def unsettled(found: DataFrame, *order: str | Column) -> DataFrame:
-    """Blocks whose windows must be looked up one by one.
+def with_totals(rows: DataFrame, keys: list[str], table: DataFrame | None = None, **totals: Column) -> DataFrame:
+    """Add totals over all rows with the same keys, as a window does, but with no task for all rows of a large group.
 
-    Where all blocks of a rank cover the same text, that text as a whole is repeated and
-    nothing is open. Otherwise the first block of each text in the given order speaks for
-    its copies; blocks that share the first place are all looked up.
+    Large groups are summed up where their rows lie, and their totals go to every task. Only small groups are
+    brought together. `table` is a written table to find the large groups in; it needs the same groups as `rows`.
     """
-    of_text = Window.partitionBy("rank", "whole").orderBy(*order)
-    of_rank = Window.partitionBy("rank")
-    return (found.withColumn("turn", F.rank().over(of_text))
-            .withColumn("differ", F.min("whole").over(of_rank) != F.max("whole").over(of_rank))
-            .where("differ and turn = 1").select(*KEY, "place"))
+    table = rows if table is None else table
+    at_least = table.count() // _LARGE
+    large = stored(table.groupBy(*keys).agg(F.count("*").alias("size"), *(t.alias(f"all_{n}") for n, t in totals.items()))
+                   .where(F.col("size") > at_least).drop("size").withColumn("large", F.lit(True)), "large-groups")
+    apart = F.when(F.col("large"), F.xxhash64(*KEY, "place"))
+    group = Window.partitionBy(*keys, "apart")
+    return (rows.join(F.broadcast(large), keys, "left").withColumn("apart", apart)
+            .select("*", *(t.over(group).alias(f"own_{n}") for n, t in totals.items()))
+            .select(*rows.columns, *(F.when(F.col("large"), F.col(f"all_{n}")).otherwise(F.col(f"own_{n}")).alias(n)
+                                     for n in totals)))
+
+
+def with_texts(found: DataFrame, table: DataFrame) -> DataFrame:
+    """Add to each block what is known of all blocks with its rank and text: their number `same`, and the `least` one."""
+    return with_totals(found, ["rank", "whole"], table, same=F.count("*"), least=F.min(F.struct(*KEY, "place")))
 
 
 def merged_spans(places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -17,29 +17,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatframes.llm import repeats
-from chatframes.llm.storage import id_value
-
-
-def _repeated(ranks: DataFrame) -> DataFrame:
-    same = Window.partitionBy("rank")
-    return ranks.withColumn("shared", F.count("*").over(same)).where("shared > 1").drop("shared")
+from chatframes.llm.storage import id_value, stored
 
 
 def doubled(ranks: DataFrame, length: int, stride: int, probe: int) -> DataFrame:
     """Positions whose following text is repeated, as far as ranks can tell within `length` bytes.
 
     Each round pairs a position's rank with the rank `step` positions further on. It ends
-    when a further round could look beyond the shortest string that counts.
+    when a further round could look beyond the shortest string that counts. `low` and `high` tell
+    whether the windows of all positions with one rank cover the same text.
     """
-    ranks, step = _repeated(ranks), 1
-    order = Window.partitionBy(*repeats.KEY).orderBy("nth")
+    step, order = 1, Window.partitionBy(*repeats.KEY).orderBy("nth")
     while 2 * step * stride + probe <= length:
-        ranks = (ranks.withColumn("next", F.lead("rank", step).over(order))
-                 .withColumn("last", F.lead("nth", step).over(order))
-                 .where(F.col("last") == F.col("nth") + step)  # else a unique position lay between them
-                 .withColumn("rank", F.xxhash64("rank", "next")).drop("next", "last"))
-        ranks, step = _repeated(ranks), 2 * step
-    return ranks.where(F.expr(f"place % {repeats.PLACE} != {repeats.TAIL}"))
+        ranks = stored(repeats.with_totals(ranks, ["rank"], shared=F.count("*")).where("shared > 1").drop("shared")
+                       .withColumn("next", F.lead("rank", step).over(order))
+                       .withColumn("last", F.lead("nth", step).over(order))
+                       .where(F.col("last") == F.col("nth") + step)  # else a unique position lay between them
+                       .withColumn("rank", F.xxhash64("rank", "next")).drop("next", "last"), "ranks")
+        step *= 2
+    ranks = ranks.where(F.expr(f"place % {repeats.PLACE} != {repeats.TAIL}"))
+    found = repeats.with_totals(ranks, ["rank"], low=F.min("whole"), high=F.max("whole"), shared=F.count("*"))
+    return repeats.with_texts(found.where("shared > 1"), ranks)
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
@@ -56,12 +54,13 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, id_col: str = "d
     probe = length - 2 * stride
     texts = repeats.with_copies(repeats.keyed_texts(docs, id_col, text_col))
     distinct = repeats.one_of_each(texts)
-    found = doubled(repeats.blocks(distinct, "byte", length, stride, gram=min(16, probe), probe=probe),
-                    length, stride, probe)
+    blocks = repeats.blocks(distinct, "byte", length, stride, gram=min(16, probe), probe=probe)
+    found = stored(doubled(stored(blocks, "blocks"), length, stride, probe), "repeated-blocks")
 
-    same = Window.partitionBy("rank", "whole")
-    whole = found.withColumn("shared", F.count("*").over(same)).where("shared > 1").select(*repeats.KEY, "place")
-    single = repeats.windows(distinct, repeats.unsettled(found, *repeats.KEY, "place"), "byte", length)
+    whole = found.where("same > 1").select(*repeats.KEY, "place")
+    # the first block of each text speaks for its copies; nothing is open where all blocks of a rank cover one text
+    is_open = (F.col("low") != F.col("high")) & (F.col("least") == F.struct(*repeats.KEY, "place"))
+    single = repeats.windows(distinct, found.where(is_open).select(*repeats.KEY, "place"), "byte", length)
     again = (single.withColumn("shared", F.count("*").over(Window.partitionBy("a", "b"))).where("shared > 1")
              .select(*repeats.KEY, (F.col("start") * repeats.PLACE).alias("place")))
     marks = whole.unionByName(again).groupBy(*repeats.KEY).agg(F.collect_list("place").alias("places"))
