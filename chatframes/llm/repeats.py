@@ -147,8 +147,9 @@ def with_totals(rows: DataFrame, keys: list[str], table: DataFrame | None = None
     """
     table = rows if table is None else table
     at_least = table.count() // _LARGE
-    large = stored(table.groupBy(*keys).agg(F.count("*").alias("size"), *(t.alias(f"all_{n}") for n, t in totals.items()))
-                   .where(F.col("size") > at_least).drop("size").withColumn("large", F.lit(True)), "large-groups")
+    large = table.groupBy(*keys).agg(F.count("*").alias("size")).where(F.col("size") > at_least).drop("size")
+    large = stored(table.join(F.broadcast(large), keys).groupBy(*keys)
+                   .agg(F.lit(True).alias("large"), *(t.alias(f"all_{n}") for n, t in totals.items())), "large-groups")
     apart = F.when(F.col("large"), F.xxhash64(*KEY, "place"))
     group = Window.partitionBy(*keys, "apart")
     return (rows.join(F.broadcast(large), keys, "left").withColumn("apart", apart)
