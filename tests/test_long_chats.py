@@ -2,8 +2,9 @@
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from chatframes.operators import turns
+from chatframes.operators import prompts, turns
 from chatframes.plans import store_jobs, trace_jobs
 from chatframes.sources.sinks import Store
 from chatframes.sources.tables import Tables
@@ -78,3 +79,28 @@ def test_compacted_transcripts(spark, sf001, tmp_path, budget):
         got = store_jobs.compact_transcripts(spark, sf001, budget, target)
         assert sorted(map(tuple, got.collect())) == sorted(expected)
     assert Store(spark, sf001, target).saved("archived_messages").count() == Tables(spark, sf001).messages.count() - len(expected)
+
+
+def _spread(rows, key):
+    """What each key gets in order, and how many tasks make the rows that repeat a stored message."""
+    got, tasks = {}, set()
+    for r in rows.select(key, "pos", "content", F.spark_partition_id().alias("task")).collect():
+        got.setdefault(r[key], {})[r.pos] = r.content
+        tasks |= {r.task} if (r.content or "").startswith("said") else set()
+    return {k: [v[i] for i in range(len(v))] for k, v in got.items()}, len(tasks)
+
+
+@pytest.fixture
+def busy(spark):
+    # one chat, made up for the test, whose 1,000 messages go to each of its turns
+    return prompts.collect_history(spark.createDataFrame([(i, "c", "user", f"said {i}") for i in range(1000)],
+                                                         "id long, chat_id string, role string, content string"))
+
+
+def test_prompts_of_a_busy_chat_come_from_many_tasks(spark, busy):
+    asked = spark.createDataFrame([(i, "c", "m", f"ask {i}") for i in range(5)] + [(9, "new", "m", "ask 9")],
+                                  "request_id long, chat_id string, model_uri string, message string")
+    got, tasks = _spread(prompts.build_prompts(asked, busy, "be kind"), "request_id")
+    said = [f"said {i}" for i in range(1000)]
+    assert got == {**{i: ["be kind", *said, f"ask {i}"] for i in range(5)}, 9: ["be kind", "ask 9"]}
+    assert tasks > 4
