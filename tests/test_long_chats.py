@@ -104,3 +104,11 @@ def test_prompts_of_a_busy_chat_come_from_many_tasks(spark, busy):
     said = [f"said {i}" for i in range(1000)]
     assert got == {**{i: ["be kind", *said, f"ask {i}"] for i in range(5)}, 9: ["be kind", "ask 9"]}
     assert tasks > 4
+
+
+def test_replayed_transcripts_of_a_busy_chat_come_from_many_tasks(spark, busy):
+    runs = spark.createDataFrame([(i, "c", 0, "user", f"ask {i}") for i in range(5)],
+                                 "run_id long, chat_id string, k int, role string, content string")
+    got, tasks = _spread(turns.replay_turn_transcripts(runs, busy, "be kind"), "run_id")
+    assert got == {i: ["be kind", *(f"said {n}" for n in range(1000)), f"ask {i}"] for i in range(5)}
+    assert tasks > 4
