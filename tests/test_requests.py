@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from chatframes.operators import prompts
 from chatframes.plans import remote_jobs, store_jobs, tool_jobs
 from chatframes.plans.tool_jobs import toolsets
 from chatframes.sources.tables import Tables
@@ -13,16 +14,16 @@ from chatframes.sources.tables import Tables
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_requests_hold_the_prompt_and_the_tools(spark, data_root, folder):
     root = os.path.join(data_root, folder)
-    prompts, chats, tools = {}, {}, {}
+    listed, chats, tools = {}, {}, {}
     for r in store_jobs.build_prompts(spark, root).orderBy("request_id", "pos").collect():
-        prompts.setdefault(r.request_id, []).append({"role": r.role, "content": r.content})
+        listed.setdefault(r.request_id, []).append({"role": r.role, "content": r.content})
         chats[r.request_id] = r.chat_id
     for r in toolsets(Tables(spark, root)).orderBy("chat_id", "pos").collect():
         tools.setdefault(r.chat_id, []).append(json.loads(r.tool_json))
     got = store_jobs.build_llm_requests(spark, root).collect()
-    assert sorted(r.request_id for r in got) == sorted(prompts)
+    assert sorted(r.request_id for r in got) == sorted(listed)
     for r in got:
-        expected = {"model": r.model_uri, "messages": prompts[r.request_id], "tools": tools[chats[r.request_id]], "tool_choice": "auto"}
+        expected = {"model": r.model_uri, "messages": listed[r.request_id], "tools": tools[chats[r.request_id]], "tool_choice": "auto"}
         assert json.loads(r.request_json) == expected
         assert (r.n_messages, r.n_tools) == (len(expected["messages"]), len(expected["tools"]))
         assert r.folder_header != "" and r.model_uri.startswith("gpt://") == (r.folder_header is not None)
@@ -62,3 +63,22 @@ def test_each_linked_server_is_asked_once_for_its_catalog(spark, sf001, tmp_path
     got = {r.mcp_id: (r.http_status, r.body) for r in remote_jobs.fetch_tool_catalogs(spark, sf001, transport).collect()}
     assert got == {i: (None, None) if "not a url" in url else (200, "{}") for i, url in linked.items()}
     assert len(log.read_text().splitlines()) == len(linked)
+
+
+def test_requests_are_sent_without_copies_of_their_transcript(spark, sf001):
+    def transport(method, url, headers, body, timeout):
+        # answers with the number of messages and of the pieces that the body came in
+        text = "".join(p if isinstance(p, str) else p.decode() for p in body)
+        return 200, f"{len(json.loads(text)['messages'])} {len(body)}"
+
+    transport.takes_pieces = True
+    expected = {r.request_id: r.n_messages for r in store_jobs.build_llm_requests(spark, sf001).collect()}
+    got = remote_jobs.complete_llm_requests(spark, sf001, transport).collect()
+    assert {r.request_id: r.response_json for r in got} == {i: f"{n} {4 if n == 2 else 5}" for i, n in expected.items()}
+
+
+def test_transcripts_are_copied_a_bounded_number_of_times(spark):
+    turns = spark.range(5000).selectExpr("id request_id", "if(id < 4990, 'busy', 'calm') chat_id")
+    placed, parts = prompts.spread_turns(turns)
+    assert placed.count() == 5000 and placed.join(parts, ["chat_id", "part"]).count() == 5000
+    assert {r.chat_id: r["count"] for r in parts.groupBy("chat_id").count().collect()} == {"busy": 16, "calm": 1}
