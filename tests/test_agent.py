@@ -83,6 +83,22 @@ def test_at_most_ten_replies_are_read(spark):
     assert [m.content for m in r.added if m.role == "tool"][:2] == ["Error: division by zero", "2"]
 
 
+def test_each_request_of_a_turn_shares_its_transcript():
+    said, bodies = b'{"role": "user", "content": "' + b"long " * 1000 + b'"}', []
+
+    def transport(method, url, headers, body, timeout):
+        # asks for one product, then answers
+        bodies.append(body)
+        return _reply("done") if len(bodies) > 1 else _reply(calls=[("multiply_by_two", '{"number": 1}')])
+
+    transport.takes_pieces = True
+    turn = {"request_id": 1, "message": "go", "model_uri": "m", "base_url": "", "api_key": "made-up-key", "folder_id": None}
+    assert agent.run_turn(turn, said, "", None, transport)["outcome"] == "answered"
+    assert [sum(piece is said for piece in body) for body in bodies] == [1, 1]
+    sent = [json.loads("".join(p if isinstance(p, str) else p.decode() for p in body)) for body in bodies]
+    assert [len(s["messages"]) for s in sent] == [3, 5]
+
+
 def test_turns_that_save_nothing_spread_over_tasks(spark):
     def transport(method, url, headers, body, timeout):
         return _reply(f"seen {len(json.loads(body)['messages'])}")
