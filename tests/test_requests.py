@@ -85,7 +85,7 @@ def test_transcripts_are_copied_a_bounded_number_of_times(spark):
     assert {r.chat_id: r["count"] for r in parts.groupBy("chat_id").count().collect()} == {"busy": 16, "calm": 1}
 
 
-@pytest.mark.parametrize("route, key", [(access.R_CHATS, "string")])
+@pytest.mark.parametrize("route, key", [(access.R_CHATS, "string"), (access.R_MCP, "long")])
 def test_listings_of_a_busy_owner_are_spread(spark, route, key):
     """One made-up owner of 1,100 rows lists them 1,100 times; another owns one row and asks once."""
     owner = F.when(F.col("id") < 1100, "busy").otherwise("calm").alias("user_id")
