@@ -2,10 +2,12 @@
 
 Each deployment keeps its five tables in one SQLite file. Spark lists the
 files with the ``binaryFile`` source; a ``mapInPandas`` task opens each file
-in memory (``sqlite3`` ``deserialize``) and streams one table's rows out in
-chunks, tagged with the file's path. Files are the unit of parallelism, so
-the job spreads over as many tasks as there are files; a single file must
-stay under the 2 GB a binary cell can hold.
+and streams one table's rows out in chunks, tagged with the file's path. Files
+are the unit of parallelism, so the job spreads over as many tasks as there
+are files. Files on a mounted file system are read in place, whatever their
+size. From other storage they come as bytes and are opened in memory
+(``sqlite3`` ``deserialize``), so there a file must stay under the 2 GB that a
+binary cell can hold.
 
 Integer ids are unique only within one file, so rows are keyed by
 ``(source_file, id)`` downstream. Values come back as SQLite stored them:
@@ -17,6 +19,7 @@ from __future__ import annotations
 
 import sqlite3
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +35,20 @@ PRESENT, ABSENT, UNREADABLE = "present", "absent", "unreadable"
 
 
 def _files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    return spark.read.format("binaryFile").load(paths)
+    """path and content of each file. The content is null if all files are mounted, where tasks open them by their path."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    mounted = all(path(p).getFileSystem(conf).getUri().getScheme() == "file" for p in ([paths] if isinstance(paths, str) else paths))
+    files = spark.read.format("binaryFile").load(paths)
+    return files.select("path", F.lit(None).cast("binary").alias("content") if mounted else "content")
+
+
+def _opened(path: str, content: bytes | None) -> sqlite3.Connection:
+    if content is None:
+        return sqlite3.connect(f"file:{quote(path.removeprefix('file:'))}?mode=ro&immutable=1", uri=True)
+    con = sqlite3.connect(":memory:")
+    con.deserialize(content)
+    return con
 
 
 def _has_table(con: sqlite3.Connection, table: str) -> bool:
@@ -87,18 +103,19 @@ def read_store_table(spark: SparkSession, paths: str | list[str], table: str) ->
     def load(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                con = sqlite3.connect(":memory:")
+                con = None
                 try:
-                    con.deserialize(content)
+                    con = _opened(path, content)
                     cur = con.execute(f'SELECT {cols} FROM "{table}" ORDER BY rowid') \
                         if _has_table(con, table) else None
                 except sqlite3.DatabaseError:
                     cur = None
                 while cur is not None and (rows := cur.fetchmany(_CHUNK)):
                     yield _typed(rows, schema, path)
-                con.close()
+                if con:
+                    con.close()
 
-    return _files(spark, paths).select("path", "content").mapInPandas(load, out)
+    return _files(spark, paths).mapInPandas(load, out)
 
 
 def read_store_tables(spark: SparkSession, paths: str | list[str]) -> dict[str, DataFrame]:
@@ -118,9 +135,9 @@ def file_manifest(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         for batch in batches:
             recs = []
             for path, content in zip(batch["path"], batch["content"]):
-                con = sqlite3.connect(":memory:")
+                con = None
                 try:
-                    con.deserialize(content)
+                    con = _opened(path, content)
                     found = []
                     for table, schema in STORE_SCHEMAS.items():
                         if _has_table(con, table):
@@ -131,10 +148,11 @@ def file_manifest(spark: SparkSession, paths: str | list[str]) -> DataFrame:
                     recs.extend(found)
                 except sqlite3.DatabaseError:
                     recs.extend((path, table, UNREADABLE, None, None) for table in STORE_SCHEMAS)
-                con.close()
+                if con:
+                    con.close()
             yield pd.DataFrame.from_records(recs, columns=out.fieldNames())
 
-    return _files(spark, paths).select("path", "content").mapInPandas(scan, out)
+    return _files(spark, paths).mapInPandas(scan, out)
 
 
 def ingest_report(spark: SparkSession, paths: str | list[str]) -> DataFrame:

@@ -26,3 +26,13 @@ def test_values_that_do_not_fit_are_counted(spark, tmp_path):
     assert report["chat_mcp"] == ("present", 7, 7, 2)
     assert report["chats"] == ("present", 4, 4, 2)
     assert report["messages"] == ("absent", 0, 0, 0)
+
+
+def test_mounted_files_are_not_loaded_whole(spark, tmp_path):
+    with sqlite3.connect(tmp_path / "a %41 store?.db") as con:
+        con.execute("CREATE TABLE chat_mcp (chat_id VARCHAR, mcp_id INTEGER)")
+        con.execute("INSERT INTO chat_mcp VALUES ('a', 1)")
+    con.close()
+    paths = str(tmp_path / "*.db")
+    assert [f.content for f in sqlite_files._files(spark, paths).collect()] == [None]
+    assert [(r.chat_id, r.mcp_id) for r in sqlite_files.read_store_table(spark, paths, "chat_mcp").collect()] == [("a", 1)]
