@@ -4,13 +4,14 @@ import json
 import sys
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 
 from chatframes.operators import agent
 from chatframes.operators.access import R_MESSAGES
-from chatframes.plans import remote_jobs
+from chatframes.plans import remote_jobs, store_jobs
 from chatframes.plans.access_jobs import AUTH_TOKEN
 from chatframes.sources.sinks import Store
 from chatframes.sources.tables import SCHEMAS, Tables, table_path
@@ -212,3 +213,15 @@ def test_a_late_request_runs_after_those_that_came_before_it(spark, store, tmp_p
     assert {r.request_id: r.answer for r in conversations.answers_so_far(spark, run).collect()} == {2: "seen 4", 1: "seen 7"}
     said = [content for role, content in _transcripts(conversations.messages_so_far(spark, store, run))["c1"] if role == "user"]
     assert said == ["earlier", "second", "first"]
+
+
+def test_long_requests_are_written_before_they_fill_the_memory(spark, tmp_path):
+    root, said = str(tmp_path / "store"), "".join(map(str, range(5_000)))  # a long message, made up for the test
+    _store(spark, root, {
+        "llm_configs": [(1, "u1", "cfg", "https://model.invalid/v1", "made-up-key", "m", None)],
+        "chats": [("c1", "u1", T0)], "messages": [(1, "c1", "user", said, None, T0)],
+        "api_requests": [_request(i, i, "c1", "u1", f"question {i}") for i in range(60)]})
+    requests = store_jobs.build_llm_requests(spark, root)
+    requests.coalesce(1).write.option("parquet.block.size", 20_000).parquet(str(tmp_path / "requests"))
+    [file] = map(pq.ParquetFile, (tmp_path / "requests").glob("*.parquet"))
+    assert file.metadata.num_rows == 60 and file.num_row_groups > 1
