@@ -108,6 +108,18 @@ def test_turns_that_save_nothing_spread_over_tasks(spark):
     assert len(got) == 200 and {r.answer for r in got} == {"seen 2"}
 
 
+@pytest.mark.parametrize("saving", [True, False])
+def test_a_task_gets_a_stored_transcript_once(spark, saving, monkeypatch):
+    # one busy chat made up for the test: ten long messages and 200 turns
+    said = spark.createDataFrame([(i, "hot", "user", f"{i}" * 100_000, None, T0) for i in range(10)], SCHEMAS["messages"])
+    turns = spark.createDataFrame([(i, "hot", T0, "m", "m", "https://model.invalid/v1", "made-up-key", None) for i in range(200)], TURNS)
+    read = []
+    monkeypatch.setattr(type(turns), "mapInArrow", lambda rows, *_: read.append(rows) or rows)
+    agent.run_turns(turns, said, spark.createDataFrame([], "chat_id string, pos int, tool_json string"),
+                    spark.createDataFrame([], SERVERS), None, saving=saving)
+    assert {r.kind: r["count"] for r in read[0].groupBy("kind").count().collect()} == {0: 1, 1: 10, 2: 200}
+
+
 def _store(spark, root, rows):
     for name, schema in SCHEMAS.items():
         spark.createDataFrame(rows.get(name, []), schema).write.parquet(table_path(root, name))
