@@ -3,11 +3,13 @@
 import json
 import sys
 from datetime import datetime, timedelta
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
 from pyspark.errors import PySparkException
+from pyspark.sql import Row
 
 from chatframes.operators import agent
 from chatframes.operators.access import R_MESSAGES
@@ -216,6 +218,22 @@ def test_streamed_turns_equal_the_batch_after_a_restart(spark, store, tmp_path):
     assert sorted(calls.read_text().split()) == ["1:1", "2:1", "3:1", "3:2"]
 
 
+def test_chats_of_a_group_are_answered_together():
+    # two chats made up for the test, one of them with a stored transcript
+    class Held(dict):
+        containsKey, getValue, updateValue = dict.__contains__, dict.__getitem__, dict.__setitem__
+
+    held, processor = Held(), conversations.Conversations(lambda method, url, headers, body, timeout: _reply(f"seen {len(json.loads(body)['messages'])}"))
+    processor.init(SimpleNamespace(getMapState=lambda *_: held))
+    processor.handleInitialState((0,), Row(dealt_to=0, chat_id="c1", said='{"role": "user", "content": "earlier"}'), None)
+    turn = {"message": "go", "model_uri": "m", "base_url": "", "api_key": "made-up-key", "folder_id": None, "tools": None, "servers": None}
+    rows = [Row(request_id=i, chat_id=c, ts=T0, **turn) for i, c in ((3, "c1"), (2, "c2"), (1, "c1"))]
+    got = {r.request_id: (r.chat_id, r.ts - T0, r.answer) for r in processor.handleInputRows((0,), iter(rows), None)}
+    just_after = timedelta(microseconds=1)
+    assert got == {1: ("c1", timedelta(0), "seen 3"), 3: ("c1", just_after, "seen 6"), 2: ("c2", timedelta(0), "seen 2")}
+    assert {chat: last - T0 for (chat,), (_said, last) in held.items()} == {"c1": just_after, "c2": timedelta(0)}
+
+
 def test_a_late_request_runs_after_those_that_came_before_it(spark, store, tmp_path):
     log, run = str(tmp_path / "log"), str(tmp_path / "run")
     requests = Tables(spark, store).api_requests
