@@ -1,13 +1,15 @@
 """Transcripts that overwrite each other or outgrow the model, against sequential statements."""
 
+from datetime import datetime, timedelta
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from chatframes.operators import prompts, turns
+from chatframes.operators import ordering, prompts, turns
 from chatframes.plans import store_jobs, trace_jobs
 from chatframes.sources.sinks import Store
-from chatframes.sources.tables import Tables
+from chatframes.sources.tables import SCHEMAS, Tables
 from tests.brute_force import classify_run
 
 
@@ -43,7 +45,6 @@ def test_lost_turns(spark, sf001):
 
 def test_lost_turns_that_overlap(spark):
     # (run, start, save) in minutes, made up for the test: turns inside, across and touching each other, and one that comes back
-    from datetime import datetime, timedelta
     at = lambda m: datetime(2026, 1, 1, 23) + timedelta(minutes=m)
     times = [(1, 0, 10), (2, 5, 20), (3, 10, 30), (4, 11, 40), (5, 21, 35), (6, 50, 60), (7, 51, 60), (8, 60, 70), (9, 61, 65),
              (10, 80, 81), (11, 100, 100), (12, 100, 100), (13, 101, 200), (14, 102, 110), (15, 111, 120)]
@@ -112,3 +113,23 @@ def test_replayed_transcripts_of_a_busy_chat_come_from_many_tasks(spark, busy):
     got, tasks = _spread(turns.replay_turn_transcripts(runs, busy, "be kind"), "run_id")
     assert got == {i: ["be kind", *(f"said {n}" for n in range(1000)), f"ask {i}"] for i in range(5)}
     assert tasks > 4
+
+
+def test_transcript_of_a_busy_chat_is_saved_by_many_tasks(spark, monkeypatch):
+    # one chat, made up for the test, with 1,000 messages and two turns
+    monkeypatch.setattr(ordering, "ROWS_TOGETHER", 50, raising=False)
+    when = datetime(2026, 1, 1)
+    messages = spark.createDataFrame([(i, "c", "user", f"said {i}", None, when) for i in range(1000)], SCHEMAS["messages"])
+    added = spark.createDataFrame([(r, "c", when + timedelta(minutes=r), k, role, f"{role} {r}") for r in (1, 2) for k, role in enumerate(("user", "assistant"))],
+                                  "run_id long, chat_id string, started_at timestamp_ntz, k int, role string, content string")
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}  # small tables take other ways
+    before = {name: spark.conf.get(name) for name in plain}
+    try:
+        for name, value in plain.items():
+            spark.conf.set(name, value)
+        saved = turns.transcripts_to_save(messages, added, "be kind").select("id", "content", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert [r.content for r in sorted(saved)] == ["be kind"] * 2 + [f"said {i}" for i in range(1000)] + ["user 1", "assistant 1", "user 2", "assistant 2"]
+    assert len({r.task for r in saved if r.content.startswith("said")}) > 4
